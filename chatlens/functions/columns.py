@@ -6,7 +6,7 @@ whole-stage code generation and runs in the executors' JVMs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A header line of a chat export: "dd.MM.yy, HH:mm:ss: " (two- or four-digit year).
@@ -73,7 +73,9 @@ def raw_tokens(body: Column) -> Column:
 
 def lower_word(word: Column) -> Column:
     """Locale-free full lower-casing of one word, final sigma included."""
-    return F.lower(F.regexp_replace(word, F.lit(_FINAL_SIGMA), F.lit("ς")))
+    # The regular expression only runs on the rare words holding a capital sigma.
+    fixed = F.when(word.contains("Σ"), F.regexp_replace(word, F.lit(_FINAL_SIGMA), F.lit("ς")))
+    return F.lower(F.coalesce(fixed, word))
 
 
 def tokens(body: Column) -> Column:
@@ -100,30 +102,45 @@ def _pow10(e: Column) -> Column:
     return F.pow(F.lit(10), e).cast("decimal(38,0)")
 
 
-def sig4_ratio(n: Column, d: Column) -> Column:
-    """n / d rounded to 4 significant digits, half up on the exact decimal ratio.
+def with_sig4(df: DataFrame, n: str, d: str, out: str) -> DataFrame:
+    """Add ``out`` = n / d rounded to 4 significant digits, half up on the exact
+    decimal ratio (11745 -> 11750, 17/160 = 0.10625 -> 0.1063).
 
-    n and d are non-negative integers with d > 0. The decimal exponent is taken
-    from a double logarithm and then corrected with exact integer comparisons,
-    so powers of ten and ties such as 17/160 = 0.10625 -> 0.1063 come out exact.
+    n and d name non-negative integer columns with d > 0 (n may be null; the
+    result is then null). The decimal exponent comes from a double logarithm
+    and is corrected with exact integer comparisons; the digits come from an
+    exact integer division. The steps are separate projections so that each
+    intermediate value is computed once per row.
     """
-    nd = n.cast("decimal(38,0)")
-    dd = d.cast("decimal(38,0)")
-    guess = F.floor(F.log10(F.greatest(n, F.lit(1)).cast("double") / d.cast("double"))).cast("int")
+    nd = F.col(n).cast("decimal(38,0)")
+    dd = F.col(d).cast("decimal(38,0)")
+    g = F.col("_sig4_g")
 
     def ge_pow(e: Column) -> Column:
         # n / d >= 10^e, exactly
         return F.when(e >= 0, nd >= dd * _pow10(e)).otherwise(nd * _pow10(-e) >= dd)
 
-    e = F.when(~ge_pow(guess), guess - 1).when(ge_pow(guess + 1), guess + 1).otherwise(guess)
-    k = F.lit(3) - e
-    up = _pow10(F.greatest(k, F.lit(0)))
-    dn = _pow10(F.greatest(-k, F.lit(0)))
-    num = F.lit(2) * nd * up + dd * dn
-    den = F.lit(2) * dd * dn
+    k = F.col("_sig4_k")
+    staged = (
+        df.withColumn(
+            "_sig4_g",
+            F.floor(F.log10(F.greatest(F.col(n), F.lit(1)).cast("double") / F.col(d).cast("double"))).cast("int"),
+        )
+        .withColumn(
+            "_sig4_k",
+            F.lit(3) - F.when(~ge_pow(g), g - 1).when(ge_pow(g + 1), g + 1).otherwise(g),
+        )
+        .withColumn("_sig4_up", _pow10(F.greatest(k, F.lit(0))))
+        .withColumn("_sig4_dn", _pow10(F.greatest(-k, F.lit(0))))
+        .withColumn("_sig4_num", F.lit(2) * nd * F.col("_sig4_up") + dd * F.col("_sig4_dn"))
+        .withColumn("_sig4_den", F.lit(2) * dd * F.col("_sig4_dn"))
+    )
+    num, den = F.col("_sig4_num"), F.col("_sig4_den")
     q = ((num - num % den) / den).cast("decimal(38,0)")  # exact floor division
-    value = (q * dn).cast("double") / up.cast("double")
-    return F.when(n == 0, F.lit(0.0)).otherwise(value)
+    value = (q * F.col("_sig4_dn")).cast("double") / F.col("_sig4_up").cast("double")
+    return staged.withColumn(out, F.when(F.col(n) == 0, F.lit(0.0)).otherwise(value)).drop(
+        "_sig4_g", "_sig4_k", "_sig4_up", "_sig4_dn", "_sig4_num", "_sig4_den"
+    )
 
 
 def de_number(numerator: Column, denominator: Column) -> Column:
@@ -132,5 +149,5 @@ def de_number(numerator: Column, denominator: Column) -> Column:
     trailing zeros and no minus sign on zero (2, 0, -0,6667, 1.249)."""
     ratio = numerator.cast("decimal(20,0)") / denominator.cast("decimal(20,0)")
     rounded = F.bround(ratio, 4)
-    text = F.format_number(rounded, "#,##0.####")
+    text = F.call_function("format_number", rounded, F.lit("#,##0.####"))
     return F.translate(text, ",.", ".,")

@@ -67,7 +67,12 @@ messages AS (
     FROM raw_messages m LEFT JOIN aliases a ON a.alias = m.raw_sender
 ),
 words AS (
-    SELECT m.file_id, m.line_no, (w.pos - 1)::INT AS pos, lower(w.word) AS word, m.sender, m.chat_id, m.ts
+    SELECT m.file_id, m.line_no, (w.pos - 1)::INT AS pos,
+           -- full lower-casing: dotted capital I keeps its dot, a word-final capital sigma becomes final sigma
+           lower(regexp_replace(replace(w.word, chr(304), 'i' || chr(775)),
+                 '([\p{Lu}\p{Ll}\p{Lt}][\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}]*)' || chr(931) || '([\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}]*)([^\p{Lu}\p{Ll}\p{Lt}\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}]|$)',
+                 '\1' || chr(962) || '\2\3', 'g')) AS word,
+           m.sender, m.chat_id, m.ts
     FROM messages m,
          LATERAL (SELECT unnest(t.arr) AS word, generate_subscripts(t.arr, 1) AS pos
                   FROM (SELECT regexp_extract_all(m.body, '[^ \t\n\r\f.,:;\-!?"''()' || chr(8220) || chr(8221) || ']+') AS arr) t) w
