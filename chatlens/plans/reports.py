@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import activity, approx, conversation, summary, words
+from chatlens.operators import activity, approx, conversation, graph, summary, words
 from chatlens.operators.quality import ingest_quality_by_file as quality_by_file
 from chatlens.plans import tables
 from chatlens.sources import exports
+from chatlens.sources.feed import dedupe_feed
 
 DEFAULT_DAYS = 1826
 DEFAULT_PATTERN = "der|die|qu.*"
@@ -240,3 +241,28 @@ def monthly_active_senders(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return summary.chat_volume_forecast(tables.messages(spark, folder))
+
+
+# Graph jobs -------------------------------------------------------------------
+
+
+def alias_closure(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.alias_closure(tables.sender_aliases(spark, folder))
+
+
+def sender_counts_transitive_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    closure = graph.alias_closure(tables.sender_aliases(spark, folder))
+    resolved = graph.resolve_transitively(tables.raw_messages(spark, folder), closure)
+    return activity.messages_per_sender(resolved)
+
+
+def reply_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.reply_pagerank(conversation.reply_pairs(_history(spark, folder)))
+
+
+def chat_sender_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.chat_sender_components(tables.messages(spark, folder))
+
+
+def reply_thread_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.reply_thread_depth(dedupe_feed(tables.message_feed(spark, folder)))
