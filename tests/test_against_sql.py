@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chatlens.plans import reports, reports_sql
+from chatlens.plans import analytics_sql, reports, reports_sql
 from chatlens.sources import exports_sql
 from conftest import assert_same, data_dir, duck
 
@@ -31,6 +31,35 @@ CASES = {
     "weekday_average_report": reports_sql.WEEKDAY_AVERAGE_REPORT_SQL,
     "daily_average_by_sender_report": reports_sql.DAILY_AVERAGE_BY_SENDER_REPORT_SQL,
     "message_gaps": reports_sql.MESSAGE_GAPS_SQL,
+    "dedupe_overlapping_exports": analytics_sql.DEDUPE_OVERLAPPING_EXPORTS_SQL,
+    "conversation_sessions": analytics_sql.CONVERSATION_SESSIONS_SQL,
+    "reply_pairs": analytics_sql.REPLY_PAIRS_SQL,
+    "response_time_by_sender": analytics_sql.RESPONSE_TIME_BY_SENDER_SQL,
+    "longest_silences": analytics_sql.LONGEST_SILENCES_SQL,
+    "export_lateness": analytics_sql.EXPORT_LATENESS_SQL,
+    "chat_overview": analytics_sql.CHAT_OVERVIEW_SQL,
+    "sender_profile": analytics_sql.SENDER_PROFILE_SQL,
+    "chat_sender_ranking": analytics_sql.CHAT_SENDER_RANKING_SQL,
+    "top_words_per_sender": analytics_sql.TOP_WORDS_PER_SENDER_SQL,
+    "weekday_hour_heatmap": analytics_sql.WEEKDAY_HOUR_HEATMAP_SQL,
+    "vocabulary_growth": analytics_sql.VOCABULARY_GROWTH_SQL,
+    "word_first_use_by_word": analytics_sql.WORD_FIRST_USE_BY_WORD_SQL,
+    "media_share_by_month": analytics_sql.MEDIA_SHARE_BY_MONTH_SQL,
+    "sender_activity_span": analytics_sql.SENDER_ACTIVITY_SPAN_SQL,
+    "churned_senders": analytics_sql.CHURNED_SENDERS_SQL,
+    "counts_rollup": analytics_sql.COUNTS_ROLLUP_SQL,
+    "bigram_counts": analytics_sql.BIGRAM_COUNTS_SQL,
+    "burst_days": analytics_sql.BURST_DAYS_SQL,
+    "message_length_by_sender": analytics_sql.MESSAGE_LENGTH_BY_SENDER_SQL,
+    "unresolved_phone_senders": analytics_sql.UNRESOLVED_PHONE_SENDERS_SQL,
+    "cross_chat_senders": analytics_sql.CROSS_CHAT_SENDERS_SQL,
+    "sender_vocabulary": analytics_sql.SENDER_VOCABULARY_SQL,
+    "monthly_active_senders": analytics_sql.MONTHLY_ACTIVE_SENDERS_SQL,
+    "chat_volume_forecast": analytics_sql.CHAT_VOLUME_FORECAST_SQL,
+    "alias_closure": analytics_sql.ALIAS_CLOSURE_SQL,
+    "sender_counts_transitive_aliases": analytics_sql.SENDER_COUNTS_TRANSITIVE_ALIASES_SQL,
+    "chat_sender_components": analytics_sql.CHAT_SENDER_COMPONENTS_SQL,
+    "reply_thread_depth": analytics_sql.REPLY_THREAD_DEPTH_SQL,
 }
 
 
