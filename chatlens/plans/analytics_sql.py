@@ -323,3 +323,42 @@ SELECT l.event_id, p.chat_id, CASE WHEN l.looped THEN NULL ELSE l.cur END AS roo
        CASE WHEN l.looped THEN NULL ELSE l.depth END::INT AS depth
 FROM last l JOIN parent p USING (event_id)
 """
+
+SENDER_ATTRIBUTION_BAYES_SQL = MESSAGES_CTE + f"""
+, text AS (
+    SELECT file_id, line_no, chat_id, sender, len(regexp_extract_all(body, {_WORD_RE})) AS n_words
+    FROM messages WHERE msg_type = 'TEXT'
+),
+tests AS (SELECT * FROM text WHERE line_no % 5 = 0 AND n_words > 0),
+train AS (SELECT * FROM text WHERE NOT (line_no % 5 = 0 AND n_words > 0)),
+train_words AS (SELECT w.chat_id, w.sender, w.word FROM words w WHERE w.line_no % 5 <> 0),
+c_sw AS (SELECT chat_id, sender, word, count(*) AS c_sw FROM train_words GROUP BY 1, 2, 3),
+c_s AS (SELECT chat_id, sender, sum(c_sw) AS c_s FROM c_sw GROUP BY 1, 2),
+v AS (SELECT chat_id, count(DISTINCT word) AS v FROM c_sw GROUP BY 1),
+n_s AS (SELECT chat_id, sender, count(*) AS n_s FROM train GROUP BY 1, 2),
+n AS (SELECT chat_id, sum(n_s) AS n FROM n_s GROUP BY 1),
+test_counts AS (
+    SELECT file_id, line_no, chat_id, word, count(*) AS cnt FROM words WHERE line_no % 5 = 0 GROUP BY 1, 2, 3, 4
+),
+seen AS (SELECT t.* FROM test_counts t WHERE (t.chat_id, t.word) IN (SELECT chat_id, word FROM c_sw)),
+pairs AS (
+    SELECT t.file_id, t.line_no, t.chat_id, s.sender AS cand,
+           ln(s.n_s / n.n) AS prior, ln(coalesce(cs.c_s, 0) + coalesce(v.v, 0)) AS b
+    FROM tests t JOIN n_s s ON s.chat_id = t.chat_id JOIN n ON n.chat_id = t.chat_id
+    LEFT JOIN c_s cs ON cs.chat_id = s.chat_id AND cs.sender = s.sender
+    LEFT JOIN v ON v.chat_id = t.chat_id
+),
+scored AS (
+    SELECT p.file_id, p.line_no, p.chat_id, p.cand,
+           p.prior + coalesce(sum(se.cnt * (ln(coalesce(c.c_sw, 0) + 1) - p.b)), 0) AS score
+    FROM pairs p
+    LEFT JOIN seen se ON se.file_id = p.file_id AND se.line_no = p.line_no
+    LEFT JOIN c_sw c ON c.chat_id = p.chat_id AND c.sender = p.cand AND c.word = se.word
+    GROUP BY p.file_id, p.line_no, p.chat_id, p.cand, p.prior, p.b
+),
+best AS (
+    SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY score DESC, cand) = 1
+)
+SELECT t.file_id, t.line_no, t.chat_id, t.sender, b.cand AS predicted
+FROM tests t LEFT JOIN best b ON b.file_id = t.file_id AND b.line_no = t.line_no
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import activity, approx, conversation, graph, summary, words
+from chatlens.operators import activity, approx, attribution, conversation, graph, summary, words
 from chatlens.operators.quality import ingest_quality_by_file as quality_by_file
 from chatlens.plans import tables
 from chatlens.sources import exports
@@ -266,3 +266,10 @@ def chat_sender_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def reply_thread_depth(spark: SparkSession, folder: str) -> DataFrame:
     return graph.reply_thread_depth(dedupe_feed(tables.message_feed(spark, folder)))
+
+
+# Models -----------------------------------------------------------------------
+
+
+def sender_attribution_bayes(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.sender_attribution_bayes(tables.messages(spark, folder))
