@@ -362,3 +362,7 @@ best AS (
 SELECT t.file_id, t.line_no, t.chat_id, t.sender, b.cand AS predicted
 FROM tests t LEFT JOIN best b ON b.file_id = t.file_id AND b.line_no = t.line_no
 """
+
+WRITE_MESSAGES_PARTITIONED_SQL = MESSAGES_CTE + """
+SELECT file_id, line_no, chat_id, date_trunc('month', ts)::DATE AS month, ts, sender, body, msg_type FROM messages
+"""
