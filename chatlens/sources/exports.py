@@ -20,6 +20,7 @@ The result does not depend on block size, partitioning or file order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,7 +194,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         return F.regexp_extract(rec, RECORD_TIME_PATTERN, i).try_cast("int")
 
     day, month, year, hour, minute, second = (field(i) for i in range(1, 7))
-    year = F.when(year < 100, year + 2000).otherwise(year)
+    # A two-digit year yy means 20yy; four digits are taken as written.
+    two_digit = F.char_length(F.regexp_extract(rec, RECORD_TIME_PATTERN, 3)) == 2
+    year = F.when(two_digit, year + 2000).otherwise(year)
     # make_timestamp would roll second 60 into the next minute; it is invalid here.
     ts = F.when(
         (F.col("line_no") > 0) & (second < 60),
@@ -273,3 +276,20 @@ def ingest_rejects(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
 def read_messages(spark: SparkSession, lines_path: str, aliases_path: str) -> DataFrame:
     """Messages parsed straight from export lines and an alias table on storage."""
     return ingest_messages(read_export_lines(spark, lines_path), read_sender_aliases(spark, aliases_path))
+
+
+def write_ingest(
+    lines: DataFrame, aliases: DataFrame, out_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+) -> None:
+    """Ingest export lines into ``out_dir/messages`` with ``out_dir/rejects`` beside it.
+
+    Records are assembled and parsed once (kept on local disk while both
+    tables are written); each table is overwritten, never appended to.
+    """
+    parsed = parse_records(assemble_records(lines, block_lines)).persist(StorageLevel.DISK_ONLY)
+    try:
+        msgs = classify_messages(resolve_aliases(extract_messages(parsed), aliases)).select(*MESSAGE_COLUMNS)
+        msgs.write.mode("overwrite").parquet(f"{out_dir}/messages")
+        rejected_records(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    finally:
+        parsed.unpersist()
