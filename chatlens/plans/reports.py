@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import activity, approx, attribution, conversation, graph, summary, words
+from chatlens.operators import activity, approx, attribution, conversation, graph, matching, models, summary, words
 from chatlens.operators.quality import ingest_quality_by_file as quality_by_file
 from chatlens.plans import tables
 from chatlens.sources import exports
@@ -273,3 +273,19 @@ def reply_thread_depth(spark: SparkSession, folder: str) -> DataFrame:
 
 def sender_attribution_bayes(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.sender_attribution_bayes(tables.messages(spark, folder))
+
+
+def sender_attribution_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.sender_attribution_model(tables.messages(spark, folder))
+
+
+def sender_style_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    return models.sender_style_clusters(tables.messages(spark, folder), k)
+
+
+def word_embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    return models.word_embedding_neighbours(tables.messages(spark, folder))
+
+
+def feed_export_matching(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.feed_export_matching(dedupe_feed(tables.message_feed(spark, folder)), _history(spark, folder))
