@@ -52,8 +52,15 @@ def clean_line(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(no_cr, F.lit("^" + BOM), F.lit(""))).otherwise(no_cr)
 
 
-def is_header(line: Column) -> Column:
-    return line.rlike(HEADER_PATTERN)
+# A header line that also names a sender: a second ": " follows the time.
+SENDER_HEADER_PATTERN = HEADER_PATTERN + r".*?: "
+
+
+def is_header(line: Column, needs_sender: bool = False) -> Column:
+    """A line that starts a record. With ``needs_sender`` a time-stamped line
+    without a sender (a system notice) is not a header and continues the
+    record before it, as the original exporter's reader did."""
+    return line.rlike(SENDER_HEADER_PATTERN if needs_sender else HEADER_PATTERN)
 
 
 def classify(body: Column) -> Column:

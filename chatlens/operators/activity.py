@@ -161,14 +161,26 @@ def avg_daily_messages_by_sender(messages: DataFrame, days: int) -> DataFrame:
     return with_sig4(agg, "n_messages", "days", "avg_messages").select("sender", "avg_messages")
 
 
-def busiest_days(messages: DataFrame) -> DataFrame:
-    """day_label (ddMMyyyy), n_messages; busiest first, ties by earlier day."""
-    per_day = messages.groupBy(F.col("ts").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_messages")
+def busiest_days(messages: DataFrame, week_year: bool = False) -> DataFrame:
+    """day_label (ddMMyyyy), n_messages; busiest first, ties by earlier day.
+
+    ``week_year`` labels and groups days by day, month and ISO week-based
+    year, as the original report did: days around New Year then carry the
+    neighbouring year, and two dates a year apart can share one label.
+    """
+    day = F.col("ts").cast("date")
+    if not week_year:
+        per_day = messages.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n_messages"))
+        return per_day.orderBy(F.desc("n_messages"), F.asc("day")).select(
+            day_label(F.col("day")).alias("day_label"), "n_messages"
+        )
+    label = F.concat(
+        F.date_format(day, "ddMM"), F.format_string("%04d", F.extract(F.lit("YEAROFWEEK"), day))
     )
-    return per_day.orderBy(F.desc("n_messages"), F.asc("day")).select(
-        day_label(F.col("day")).alias("day_label"), "n_messages"
+    per_label = messages.groupBy(label.alias("day_label")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.min(day).alias("first_day")
     )
+    return per_label.orderBy(F.desc("n_messages"), F.asc("first_day")).select("day_label", "n_messages")
 
 
 def weekday_hour_heatmap(messages: DataFrame) -> DataFrame:

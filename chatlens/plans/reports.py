@@ -96,8 +96,8 @@ def avg_gap_minutes_report(spark: SparkSession, folder: str) -> DataFrame:
     return activity.avg_gap_minutes(tables.messages(spark, folder))
 
 
-def busiest_days_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.busiest_days(tables.messages(spark, folder))
+def busiest_days_report(spark: SparkSession, folder: str, week_year: bool = False) -> DataFrame:
+    return activity.busiest_days(tables.messages(spark, folder), week_year=week_year)
 
 
 def hourly_average_report(spark: SparkSession, folder: str, days: int = DEFAULT_DAYS) -> DataFrame:

@@ -34,9 +34,16 @@ def message_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_message_feed(spark, table_path(folder, "message_feed"))
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
+def messages(
+    spark: SparkSession, folder: str, merge_notices: bool = False, noon_as_midnight: bool = False
+) -> DataFrame:
     """Typed, alias-resolved messages parsed from the folder's export lines."""
-    return exports.ingest_messages(export_lines(spark, folder), sender_aliases(spark, folder))
+    return exports.ingest_messages(
+        export_lines(spark, folder),
+        sender_aliases(spark, folder),
+        merge_notices=merge_notices,
+        noon_as_midnight=noon_as_midnight,
+    )
 
 
 def raw_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,10 +86,16 @@ def _join_texts(parts: Column) -> Column:
     return F.array_join(F.transform(parts, lambda p: p["text"]), "\n")
 
 
-def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def assemble_records(
+    lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES, merge_notices: bool = False
+) -> DataFrame:
     """Whole records, one per header line, plus one (line_no 0) for non-blank
     text before a file's first header.
 
+    With ``merge_notices`` a system notice (a time-stamped line without a
+    sender) is appended to the record before it instead of starting its own,
+    which reproduces outputs of the original exporter's reader.
+
     Columns: file_id, line_no, chat_id, record, n_lines.
     """
     if block_lines < 1:
@@ -105,7 +111,7 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
         "line_no",
         "text",
         F.floor(F.col("line_no") / F.lit(block_lines)).cast("long").alias("block"),
-        F.when(is_header(F.col("text")), F.col("line_no")).alias("hdr"),
+        F.when(is_header(F.col("text"), merge_notices), F.col("line_no")).alias("hdr"),
     )
     in_block = (
         Window.partitionBy("file_id", "block")
@@ -180,13 +186,17 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     return records.filter((F.col("line_no") != 0) | F.col("record").rlike("[^\n]"))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, noon_as_midnight: bool = False) -> DataFrame:
     """Split each record into time, sender and body, and give a reject reason.
 
     Adds ts, sender, body and reason (null for an accepted record). The reason
     is no_header for text before the first header, bad_timestamp when the
     header's fields are no real calendar time, and system_notice when the
     header line has no ": " after the time (no sender).
+
+    ``noon_as_midnight`` reads hour 12 as hour 0, as a 12-hour clock field
+    without a day-half marker does; it reproduces outputs of the original
+    exporter's parser. Other hours are unchanged.
     """
     rec = F.col("record")
 
@@ -194,6 +204,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         return F.regexp_extract(rec, RECORD_TIME_PATTERN, i).try_cast("int")
 
     day, month, year, hour, minute, second = (field(i) for i in range(1, 7))
+    if noon_as_midnight:
+        hour = F.when(hour == 12, F.lit(0)).otherwise(hour)
     # A two-digit year yy means 20yy; four digits are taken as written.
     two_digit = F.char_length(F.regexp_extract(rec, RECORD_TIME_PATTERN, 3)) == 2
     year = F.when(two_digit, year + 2000).otherwise(year)
@@ -251,26 +263,52 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def raw_messages(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def parsed_records(
+    lines: DataFrame,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    merge_notices: bool = False,
+    noon_as_midnight: bool = False,
+) -> DataFrame:
+    """Records assembled from export lines and parsed, with reject reasons."""
+    return parse_records(assemble_records(lines, block_lines, merge_notices), noon_as_midnight)
+
+
+def raw_messages(
+    lines: DataFrame,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    merge_notices: bool = False,
+    noon_as_midnight: bool = False,
+) -> DataFrame:
     """Accepted messages with the sender as written in the export."""
-    return extract_messages(parse_records(assemble_records(lines, block_lines)))
+    return extract_messages(parsed_records(lines, block_lines, merge_notices, noon_as_midnight))
 
 
 def ingest_messages(
-    lines: DataFrame, aliases: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES
+    lines: DataFrame,
+    aliases: DataFrame,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    merge_notices: bool = False,
+    noon_as_midnight: bool = False,
 ) -> DataFrame:
     """Typed, alias-resolved, classified messages: one row per accepted record.
 
     Columns: file_id, line_no, chat_id, ts, sender, body, msg_type.
-    Repeated messages and overlapping exports are all kept.
+    Repeated messages and overlapping exports are all kept. The two flags
+    reproduce the original exporter's reading (see ``assemble_records`` and
+    ``parse_records``); both are off by default.
     """
-    msgs = resolve_aliases(raw_messages(lines, block_lines), aliases)
+    msgs = resolve_aliases(raw_messages(lines, block_lines, merge_notices, noon_as_midnight), aliases)
     return classify_messages(msgs).select(*MESSAGE_COLUMNS)
 
 
-def ingest_rejects(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def ingest_rejects(
+    lines: DataFrame,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    merge_notices: bool = False,
+    noon_as_midnight: bool = False,
+) -> DataFrame:
     """Every record that ingest refuses, with its reason."""
-    return rejected_records(parse_records(assemble_records(lines, block_lines)))
+    return rejected_records(parsed_records(lines, block_lines, merge_notices, noon_as_midnight))
 
 
 def read_messages(spark: SparkSession, lines_path: str, aliases_path: str) -> DataFrame:
@@ -279,14 +317,19 @@ def read_messages(spark: SparkSession, lines_path: str, aliases_path: str) -> Da
 
 
 def write_ingest(
-    lines: DataFrame, aliases: DataFrame, out_dir: str, block_lines: int = DEFAULT_BLOCK_LINES
+    lines: DataFrame,
+    aliases: DataFrame,
+    out_dir: str,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    merge_notices: bool = False,
+    noon_as_midnight: bool = False,
 ) -> None:
     """Ingest export lines into ``out_dir/messages`` with ``out_dir/rejects`` beside it.
 
     Records are assembled and parsed once (kept on local disk while both
     tables are written); each table is overwritten, never appended to.
     """
-    parsed = parse_records(assemble_records(lines, block_lines)).persist(StorageLevel.DISK_ONLY)
+    parsed = parsed_records(lines, block_lines, merge_notices, noon_as_midnight).persist(StorageLevel.DISK_ONLY)
     try:
         msgs = classify_messages(resolve_aliases(extract_messages(parsed), aliases)).select(*MESSAGE_COLUMNS)
         msgs.write.mode("overwrite").parquet(f"{out_dir}/messages")

@@ -116,3 +116,43 @@ def test_aliases_one_step_and_exact(spark):
 def test_empty_input(spark):
     empty = spark.createDataFrame([], exports.EXPORT_LINES_SCHEMA)
     assert exports.assemble_records(empty).count() == 0
+
+
+def test_merge_notices_joins_notice_to_previous_record(spark):
+    image = "<" + LRM + "Bild weggelassen>"
+    files = {
+        1: [
+            "01.12.16, 10:00:00: Ada: " + image,
+            "01.12.16, 10:01:00: Bo ist beigetreten",
+            "01.12.16, 10:02:00: Bo: hallo",
+        ]
+    }
+    lines = lines_df(spark, files)
+    default = by_line(exports.parse_records(exports.assemble_records(lines, 2)))
+    assert default[2].reason == "system_notice"
+    assert default[1].body == image
+    merged_df = exports.parse_records(exports.assemble_records(lines, 2, merge_notices=True))
+    merged = by_line(merged_df)
+    assert set(merged) == {1, 3}
+    assert merged[1].body == image + "\n01.12.16, 10:01:00: Bo ist beigetreten"
+    assert merged[1].reason is None
+    # The notice turns the image into a text message, as in the original reader.
+    types = {r.line_no: r.msg_type for r in exports.classify_messages(exports.extract_messages(merged_df)).collect()}
+    assert types == {1: "TEXT", 3: "TEXT"}
+
+
+def test_noon_as_midnight_moves_only_hour_twelve(spark):
+    files = {
+        1: [
+            "01.12.16, 12:30:00: Ada: mittags",
+            "01.12.16, 13:05:00: Ada: nachmittags",
+            "01.12.16, 00:10:00: Ada: nachts",
+        ]
+    }
+    lines = lines_df(spark, files)
+    plain = by_line(exports.parse_records(exports.assemble_records(lines)))
+    flagged = by_line(exports.parse_records(exports.assemble_records(lines), noon_as_midnight=True))
+    assert str(plain[1].ts) == "2016-12-01 12:30:00"
+    assert str(flagged[1].ts) == "2016-12-01 00:30:00"
+    assert str(flagged[2].ts) == "2016-12-01 13:05:00"
+    assert str(flagged[3].ts) == "2016-12-01 00:10:00"
