@@ -128,12 +128,15 @@ def assemble_records(
         "file_id", "block", "local_key", "chat_id", "n_lines", _join_texts(F.col("parts")).alias("text")
     )
 
+    # One row per block from plain aggregates of its lines (combined map-side,
+    # no sort): its last header, and whether it opens inside a record (its
+    # first line comes before its first header).
     per_file = Window.partitionBy("file_id").orderBy("block")
     blocks = (
-        frags.groupBy("file_id", "block")
+        cleaned.groupBy("file_id", "block")
         .agg(
-            F.max("local_key").alias("last_hdr"),
-            F.max(F.col("local_key").isNull()).alias("lead_cont"),
+            F.max("hdr").alias("last_hdr"),
+            F.coalesce(F.min("line_no") < F.min("hdr"), F.lit(True)).alias("lead_cont"),
         )
         .select(
             "file_id",
