@@ -3,20 +3,37 @@
 A plain ``lag`` over ``Window.partitionBy(key)`` puts every row of a key into
 one task; one chat or sender may hold a third of all rows. Here the window is
 partitioned by ``(key, bucket)`` instead, where the bucket is a coarse,
-order-preserving cut of the ordering (for example the hour of the time). The
-first row of each bucket takes its predecessor from a small per-bucket summary
-(one row per key and bucket), whose own window per key has at most as many
-rows as there are buckets in the key's time range.
+order-preserving cut of the ordering (for example the hour of the time). Each
+bucket takes its predecessor from a small per-bucket summary (one row per key
+and bucket), whose own window per key has at most as many rows as there are
+buckets in the key's time range; the predecessor enters the bucket's window as
+one extra boundary row, so every row is sorted once and never joined.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _with_boundary_rows(b: DataFrame, keys: list[str], before: DataFrame, values: dict[str, str]) -> DataFrame:
+    """Rows of ``b`` (tagged ``_side`` 1) plus one boundary row (``_side`` 0)
+    per row of ``before`` (keys, _bucket, and the columns named in the values
+    of ``values``), carrying those values into the columns named by its keys;
+    every other column of the boundary row is null."""
+    fixed = set(keys) | {"_bucket"}
+    cols = []
+    for f in b.schema.fields:
+        if f.name in fixed:
+            cols.append(F.col(f.name))
+        elif f.name in values:
+            cols.append(F.col(values[f.name]).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    boundary = before.select(*cols, F.lit(0).alias("_side"))
+    return b.withColumn("_side", F.lit(1)).unionByName(boundary)
+
+
 def with_previous(
     df: DataFrame,
     keys: list[str],
@@ -31,47 +48,26 @@ def with_previous(
     ``bucket`` must never decrease along ``order`` within a key (a truncation
     of the first order column works). ``order`` columns must not be null and
     should make the order total.
+
+    The last row of every (keys, bucket) is found with one aggregate that
+    combines map-side; a window per key over those rows (one per bucket) gives
+    each bucket its predecessor, which joins the bucket's own rows as a
+    boundary row sorted first. One window per (keys, bucket) then does the rest.
     """
     b = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    local = b.select(
-        "*",
-        *[F.lag(c).over(inner).alias(prefix + c) for c in carry],
-        (F.row_number().over(inner) == 1).alias("_first_in_bucket"),
-    )
-    # The same (keys, bucket) clustering as the window, so no shuffle here.
-    last = local.groupBy(*keys, "_bucket").agg(
+    last = b.groupBy(*keys, "_bucket").agg(
         F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_v_" + c) for c in carry])).alias(
             "_last"
         )
     )
     per_key = Window.partitionBy(*keys).orderBy("_bucket")
-    carried = last.select(
-        *[F.col(k).alias("_k_" + k) for k in keys],
-        F.col("_bucket").alias("_k_bucket"),
-        F.lag("_last").over(per_key).alias("_before"),
-    )
-    right = carried
-    cond = reduce(
-        lambda a, c: a & c,
-        [local[k].eqNullSafe(right["_k_" + k]) for k in keys],
-        local["_bucket"] == right["_k_bucket"],
+    before = last.select(*keys, "_bucket", F.lag("_last").over(per_key).alias("_before")).filter(
+        F.col("_before").isNotNull()
     )
-    joined = local.join(right, cond, "left")
-    out_cols = []
-    for c in local.columns:
-        if c in ("_bucket", "_first_in_bucket"):
-            continue
-        if c.startswith(prefix) and c[len(prefix):] in carry:
-            src = c[len(prefix):]
-            out_cols.append(
-                F.when(local["_first_in_bucket"], right["_before"]["_v_" + src])
-                .otherwise(local[c])
-                .alias(c)
-            )
-        else:
-            out_cols.append(local[c])
-    return joined.select(*out_cols)
+    rows = _with_boundary_rows(b, keys, before, {c: "_before._v_" + c for c in carry})
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_side", *order)
+    out = rows.select(*df.columns, *[F.lag(c).over(w).alias(prefix + c) for c in carry], "_side")
+    return out.filter(F.col("_side") == 1).drop("_side")
 
 
 def hour_bucket(ts: Column) -> Column:
@@ -90,34 +86,25 @@ def with_running_max(
     """Add ``out``: the largest non-null ``value`` over all rows up to and
     including the current one, in ascending ``order`` within ``keys``.
 
-    Computed per ``(keys, bucket)`` window and carried across buckets with a
-    per-bucket summary, like ``with_previous``; ``bucket`` must never decrease
+    Computed per ``(keys, bucket)`` window; the largest value of all earlier
+    buckets comes from a per-bucket summary and enters each bucket as a
+    boundary row, like ``with_previous``. ``bucket`` must never decrease
     along ``order``.
     """
     b = df.withColumn("_bucket", bucket)
+    summary = b.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
+    per_key = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = summary.select(*keys, "_bucket", F.max("_bmax").over(per_key).alias("_before")).filter(
+        F.col("_before").isNotNull()
+    )
+    rows = _with_boundary_rows(b, keys, before, {value: "_before"})
     inner = (
         Window.partitionBy(*keys, "_bucket")
-        .orderBy(*order)
+        .orderBy("_side", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = b.withColumn("_local", F.max(value).over(inner))
-    summary = local.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
-    per_key = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    right = summary.select(
-        *[F.col(k).alias("_k_" + k) for k in keys],
-        F.col("_bucket").alias("_k_bucket"),
-        F.max("_bmax").over(per_key).alias("_before"),
-    )
-    cond = reduce(
-        lambda a, c: a & c,
-        [local[k].eqNullSafe(right["_k_" + k]) for k in keys],
-        local["_bucket"] == right["_k_bucket"],
-    )
-    joined = local.join(right, cond, "left")
-    return joined.select(
-        *[local[c] for c in df.columns],
-        F.greatest(local["_local"], right["_before"]).alias(out),
-    )
+    result = rows.select(*df.columns, F.max(value).over(inner).alias(out), "_side")
+    return result.filter(F.col("_side") == 1).drop("_side")
 
 
 def top_n_per_key(
