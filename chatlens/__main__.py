@@ -77,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     ):
         if value is not None:
             if key not in accepted:
-                parser.error(f"{args.name} takes no --{key}")
+                parser.error(f"{args.name} takes no --{key.replace('_', '-')}")
             kwargs[key] = value
     write_report(fn(spark, args.tables, **kwargs), args.out, args.format, single_file=not args.multi_file)
 
