@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.sources.exports import distinct_aliases
@@ -168,6 +168,23 @@ def chat_sender_components(messages: DataFrame) -> DataFrame:
 ROUNDS_PER_CHECKPOINT = 10
 
 
+def reply_edges(pairs: DataFrame) -> DataFrame:
+    """from_sender, to_sender, n_replies, n_chats, share: the weighted reply graph.
+
+    ``pairs`` holds reply counts per chat (chat_id, from_sender, to_sender,
+    n_replies). Edges pool the chats; ``share`` is the edge's part of all
+    replies its from_sender wrote, the step probability a walk on the graph
+    uses. The per-sender total is a window over the edges (one row per pair
+    of senders), not over messages.
+    """
+    edges = pairs.groupBy("from_sender", "to_sender").agg(
+        F.sum("n_replies").cast("long").alias("n_replies"),
+        F.count(F.lit(1)).cast("long").alias("n_chats"),
+    )
+    total = F.sum("n_replies").over(Window.partitionBy("from_sender"))
+    return edges.withColumn("share", F.col("n_replies") / total)
+
+
 def reply_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 100000) -> DataFrame:
     """sender, score: PageRank over weighted reply edges (from_sender -> to_sender).
 
@@ -178,13 +195,8 @@ def reply_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     checkpointed every ``ROUNDS_PER_CHECKPOINT`` rounds, where the change of the
     normalised scores is measured, until it is below ``tol`` in total.
     """
-    w = edges.groupBy("from_sender", "to_sender").agg(F.sum("n_replies").cast("double").alias("w"))
-    out_w = w.groupBy("from_sender").agg(F.sum("w").alias("out_w"))
-    links = _cut(
-        w.join(out_w, "from_sender").select(
-            F.col("from_sender").alias("src"), F.col("to_sender").alias("dst"), (F.col("w") / F.col("out_w")).alias("p")
-        )
-    )
+    w = reply_edges(edges)
+    links = _cut(w.select(F.col("from_sender").alias("src"), F.col("to_sender").alias("dst"), F.col("share").alias("p")))
     nodes = _cut(
         w.select(F.col("from_sender").alias("node")).union(w.select(F.col("to_sender").alias("node"))).distinct()
     )

@@ -59,6 +59,12 @@ SELECT chat_id, from_sender, to_sender, count(*)::BIGINT AS n_replies, avg(delay
 FROM replies GROUP BY 1, 2, 3
 """
 
+SENDER_REPLY_GRAPH_EDGES_SQL = HISTORY_CTE + _REPLIES + """
+SELECT from_sender, to_sender, count(*)::BIGINT AS n_replies, count(DISTINCT chat_id)::BIGINT AS n_chats,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_sender) AS share
+FROM replies GROUP BY 1, 2
+"""
+
 RESPONSE_TIME_BY_SENDER_SQL = HISTORY_CTE + _REPLIES + """
 SELECT from_sender AS sender, count(*)::BIGINT AS n_replies, avg(delay)::DOUBLE AS avg_seconds,
        list_sort(list(delay))[ceil(count(*) / 2)::BIGINT]::BIGINT AS median_seconds,

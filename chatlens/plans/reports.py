@@ -256,6 +256,11 @@ def sender_counts_transitive_aliases(spark: SparkSession, folder: str) -> DataFr
     return activity.messages_per_sender(resolved)
 
 
+def sender_reply_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted reply edges between senders, pooled over chats (the graph PageRank walks)."""
+    return graph.reply_edges(conversation.reply_pairs(_history(spark, folder)))
+
+
 def reply_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.reply_pagerank(conversation.reply_pairs(_history(spark, folder)))
 

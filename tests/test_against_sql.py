@@ -34,6 +34,7 @@ CASES = {
     "dedupe_overlapping_exports": analytics_sql.DEDUPE_OVERLAPPING_EXPORTS_SQL,
     "conversation_sessions": analytics_sql.CONVERSATION_SESSIONS_SQL,
     "reply_pairs": analytics_sql.REPLY_PAIRS_SQL,
+    "sender_reply_graph_edges": analytics_sql.SENDER_REPLY_GRAPH_EDGES_SQL,
     "response_time_by_sender": analytics_sql.RESPONSE_TIME_BY_SENDER_SQL,
     "longest_silences": analytics_sql.LONGEST_SILENCES_SQL,
     "export_lateness": analytics_sql.EXPORT_LATENESS_SQL,
