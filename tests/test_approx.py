@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import tokens
+from chatlens.operators import activity
 from chatlens.plans import reports, tables
 from conftest import data_dir
 
@@ -70,3 +71,43 @@ def test_message_length_quantiles_within_rank_error(spark, dataset):
         assert row.n_text == len(values)
         assert _rank_ok(values, row.p50, 0.5), (chat, row.p50)
         assert _rank_ok(values, row.p95, 0.95), (chat, row.p95)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_gap_quantiles_within_rank_error(spark, dataset):
+    folder = data_dir(dataset)
+    gaps: dict[str, list[int]] = {}
+    for r in activity.message_gaps(tables.messages(spark, folder)).select("sender", "gap_seconds").collect():
+        gaps.setdefault(r.sender, []).append(r.gap_seconds)
+    got = {r.sender: r for r in reports.approx_gap_quantiles(spark, folder).collect()}
+    assert set(got) == set(gaps)
+    for sender, values in gaps.items():
+        values.sort()
+        row = got[sender]
+        assert row.n_gaps == len(values)
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert _rank_ok(values, v, q), (sender, q, v)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_top_words_within_count_error(spark, dataset):
+    folder = data_dir(dataset)
+    msgs = tables.messages(spark, folder).filter(F.col("msg_type") == "TEXT")
+    exact = {
+        r.word: r.n
+        for r in msgs.select(F.explode(tokens(F.col("body"))).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    total = sum(exact.values())
+    counts = sorted(exact.values(), reverse=True)
+    c100 = counts[min(100, len(counts)) - 1]
+    got = {r.word: r.n_uses_est for r in reports.approx_top_words(spark, folder).collect()}
+    assert len(got) <= 100
+    for word, est in got.items():
+        assert abs(est - exact[word]) <= 0.0001 * total, (word, est, exact[word])
+        assert exact[word] >= c100 - 0.0002 * total, word
+    for word, c in exact.items():
+        if c > c100 + 0.0002 * total:
+            assert word in got, word
