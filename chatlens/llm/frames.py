@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 #: Texts of one Arrow batch are worked on in slices of about this many bytes.
 SLICE_BYTES = 8 << 20
@@ -58,6 +58,29 @@ def filter_slices(df: DataFrame, keep: Callable[[pa.RecordBatch], pa.Array]) ->
     return df.mapInArrow(run, df.schema)
 
 
+def replace_text(df: DataFrame, function: Callable[[pa.RecordBatch], dict], counts: list[str]) -> DataFrame:
+    """``df`` with the text, and the long columns ``counts``, that ``function`` returns."""
+    schema = StructType([*(f for f in df.schema if f.name not in counts), *(StructField(c, LongType()) for c in counts)])
+    target = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                new = function(piece)
+                columns = [new[f.name] if f.name in new else piece[f.name] for f in target]
+                yield pa.RecordBatch.from_arrays([_as_arrow(c, f.type) for c, f in zip(columns, target)], schema=target)
+
+    return df.mapInArrow(run, schema)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put before it until no column is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def list_column(owner: np.ndarray, values: pa.Array, n: int) -> pa.ListArray:
     """A list for each of n rows, from values in order of the row that owns them."""
     ends = np.cumsum([0, *np.bincount(owner, minlength=n)[:n]])
@@ -70,6 +93,14 @@ def _as_arrow(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """doc_id, text, label of at most ``rows`` labelled documents, chosen by a hash of their ids."""
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
+    chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id")
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text leaves ``fold`` when divided by ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))

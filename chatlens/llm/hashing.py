@@ -38,6 +38,10 @@ SPACED_WORDS = fold_table(WHITE_SPACE)
 PLAIN_WORDS = fold_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
+#: Words are runs without white space, as they are written.
+WRITTEN_WORDS = fold_table(WHITE_SPACE, lower=False)
+
+
 @dataclass
 class Words:
     """Hashes of all words of a batch; text i has words first[i] to first[i + 1]."""
@@ -75,6 +79,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def count_bytes(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each text, how many of its bytes ``wanted`` (true or false for each byte value) marks."""
+    sums = np.concatenate([[0], np.cumsum(wanted[data], dtype=np.int64)])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
 def _piece(data: np.ndarray, breaks: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the words in one piece; no word goes on over a break."""
     n = len(data)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import byte_bpe, decontamination
+from chatlens.llm import byte_bpe, decontamination, line_dedup, quality_rules
 from chatlens.llm.frames import read_table
 
 
@@ -27,3 +27,17 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document after encoding and decoding."""
     return byte_bpe.round_trip(read_table(spark, folder, "documents"), byte_bpe.default_vocabulary())
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines before and after the removal of widely repeated ones, with a digest of what is left."""
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"), "n_lines", "n_dropped")
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of each document and whether it is kept."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return quality_rules.judge_documents(docs, quality_rules.fit_rules(docs, labels))
