@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import byte_bpe, decontamination, line_dedup, quality_rules
-from chatlens.llm.frames import read_table
+from chatlens.llm import (
+    byte_bpe,
+    decontamination,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+)
+from chatlens.llm.frames import in_fold, read_table
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +48,22 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics of each document and whether it is kept."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return quality_rules.judge_documents(docs, quality_rules.fit_rules(docs, labels))
+
+
+def _with_decision(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a third of the ids is kept out of training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    return _with_decision(toxicity.fit(docs, labels.where(~held_out)).score(docs), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document; a quarter of the ids is kept out of training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    model = quality_classifier.fit(docs, labels.where(~held_out))
+    return _with_decision(quality_classifier.score_documents(docs, model), held_out)
