@@ -9,6 +9,8 @@ from chatlens.llm import (
     byte_bpe,
     decontamination,
     line_dedup,
+    lm_scoring,
+    near_dedup,
     quality_classifier,
     quality_rules,
     toxicity,
@@ -67,3 +69,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 4, 2)
     model = quality_classifier.fit(docs, labels.where(~held_out))
     return _with_decision(quality_classifier.score_documents(docs, model), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their runs of four words."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document; a seventh of the ids is kept out of training."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(F.col("doc_id"), 7, 2)
+    model = lm_scoring.fit(docs.where(~held_out))
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
