@@ -67,12 +67,13 @@ class CountFilter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """0 for an n-gram that is not there, else the middle of its level."""
-        found, left, level = np.zeros(len(grams)), np.arange(len(grams)), 1
+        distinct, place = np.unique(grams, return_inverse=True)
+        found, left, level = np.zeros(len(distinct)), np.arange(len(distinct)), 1
         while len(left):
-            left = left[self.filter.has(_at_level(grams[left], level))]
+            left = left[self.filter.has(_at_level(distinct[left], level))]
             found[left] = 1 if level == 1 else 1.5 * 2 ** (level - 1) - 0.5
             level += 1
-        return found
+        return found[place]
 
 
 @dataclass
