@@ -9,8 +9,11 @@ from chatlens.sources.storage import checkpoint_dir
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    """a, b and the least b of each a. Joined, not windowed, so that an ``a`` with many links is split."""
-    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
+    """a, b and the least b of each a.
+
+    Joined after a rebalance, not windowed, so that Spark can split an ``a`` with many links.
+    """
+    return links.join(links.groupBy("a").agg(F.min("b").alias("least")).hint("rebalance"), "a")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

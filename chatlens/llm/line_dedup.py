@@ -64,8 +64,9 @@ def lines_to_drop(docs: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     found = map_slices(texts, suspects, "doc_id long, key binary").checkpoint()
     repeated = found.groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last"))
+    # rebalanced, so that the join has its own exchange and can split a line that very many documents hold
     return (
-        found.join(repeated.where(F.col("documents") >= LEAST_DOCUMENTS), "key")
+        found.join(repeated.where(F.col("documents") >= LEAST_DOCUMENTS).hint("rebalance"), "key")
         .where(F.col("doc_id") < F.col("last"))
         .groupBy("doc_id")
         .agg(F.collect_list("key").alias("keys"))
