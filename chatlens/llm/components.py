@@ -9,17 +9,14 @@ from chatlens.sources.storage import checkpoint_dir
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    """a, b and the least b of each a.
-
-    Joined after a rebalance, not windowed, so that Spark can split an ``a`` with many links.
-    """
-    return links.join(links.groupBy("a").agg(F.min("b").alias("least")).hint("rebalance"), "a")
+    """a, b and the least b of each a."""
+    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's least neighbour, or to the node."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
