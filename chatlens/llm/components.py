@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from chatlens.sources.storage import checkpoint_dir
 
 
-def _with_least(links: DataFrame) -> DataFrame:
+#: Links that one task works on, at least; small tables stay in few partitions.
+LINKS_A_TASK = 200_000
+
+
+def _with_least(links: DataFrame, tasks: int) -> DataFrame:
     """a, b and the least b of each a."""
-    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
+    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a").coalesce(tasks)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's least neighbour, or to the node."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+    return _with_least(both, tasks).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
-    found = _with_least(links)
+    found = _with_least(links, tasks)
     smaller = found.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b")
     return smaller.union(found.select("a", F.col("least").alias("b"))).distinct()
 
@@ -43,4 +47,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        before, stars = state, _small_star(_large_star(stars)).checkpoint()
+        tasks = state[0] // LINKS_A_TASK + 1
+        before, stars = state, _small_star(_large_star(stars.coalesce(tasks), tasks), tasks).coalesce(tasks).checkpoint()

@@ -10,7 +10,7 @@
 
 Large buckets and clusters are worked on in blocks: each task compares two
 blocks and returns only links that join them up, never all similar pairs. Work
-within one group of n different near copies grows with n * n / BLOCK.
+within one group of n different near copies grows with n * n / block.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ BANDS, ROWS = 28, 4
 LEAST_AGREEMENT = 0.6
 #: Percentage of all shingles of two documents that both must hold.
 LEAST_SHARED = 80
-#: Documents in a block of signatures and in one of full sets.
-SIGNATURE_BLOCK, SET_BLOCK = 2000, 500
+#: Documents in a block of signatures, and shingles in one of full sets.
+SIGNATURE_BLOCK, SET_BLOCK = 8000, 1_000_000
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
@@ -115,11 +115,16 @@ def _by_full_set(sets: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
     sizes = np.array([len(s) // 8 for s in sets])
     starts = np.cumsum(sizes) - sizes
     distinct, place = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+    left, shingles, begins = np.arange(len(sets)), place, starts
 
     def similar(member: int, others: np.ndarray) -> np.ndarray:
-        own = np.zeros(len(distinct), np.int64)
+        nonlocal left, shingles, begins
+        if len(others) < len(left) / 2:  # go on with the sets that are still compared
+            kept = np.repeat(np.isin(left, others), sizes[left])
+            left, shingles, begins = others, shingles[kept], np.cumsum(sizes[others]) - sizes[others]
+        own = np.zeros(len(distinct), np.int32)
         own[place[starts[member] : starts[member] + sizes[member]]] = 1
-        shared = np.add.reduceat(own[place], starts)[others]
+        shared = np.add.reduceat(own[shingles], begins)[np.searchsorted(left, others)] if len(others) else others
         return 100 * shared >= LEAST_SHARED * (sizes[member] + sizes[others] - shared)
 
     return similar
@@ -128,7 +133,7 @@ def _by_full_set(sets: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
 def _links_in_groups(members: DataFrame, block: int, comparer: Callable) -> DataFrame:
     """a, b: links between members (group, size, doc_id, content) of the same group.
 
-    Groups larger than ``block`` are dealt out by pairs of blocks.
+    Groups with a ``size`` above ``block`` are dealt out by pairs of blocks.
     """
     blocks = F.ceil(F.col("size") / block).cast("long")
     own = F.pmod(F.xxhash64("doc_id"), blocks)
@@ -198,7 +203,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     classes = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("leader"))
     leaders = described.join(classes.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi")
     clusters = _clusters(leaders.where("set_key is not null")).checkpoint()
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sized = clusters.join(leaders.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    sizes = sized.groupBy("component").agg(F.sum("n_shingles").alias("size"))
     placed = clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("group"), "size")
     full_sets = map_slices(
         texts.join(placed, "doc_id"),

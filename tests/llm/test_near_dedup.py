@@ -61,7 +61,7 @@ def texts():
 @pytest.mark.parametrize("size, block", [(4, 2000), (5, 7)])
 def test_groups_equal_brute_force(documents, texts, monkeypatch, size, block):
     monkeypatch.setattr(near_dedup, "SIGNATURE_BLOCK", block)
-    monkeypatch.setattr(near_dedup, "SET_BLOCK", block)
+    monkeypatch.setattr(near_dedup, "SET_BLOCK", 100 * block)
     want = expected(texts, size)
     found = near_dedup.near_duplicates(documents(texts), size).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == want
