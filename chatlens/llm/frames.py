@@ -93,14 +93,38 @@ def _as_arrow(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """All rows of ``df``, or if there are more than ``rows``, a little fewer than that, by a hash of ``key``."""
+    n = df.count()
+    share = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return df if n <= rows else df.where(share < F.lit(0.95 * rows / n))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """doc_id, text, label of at most ``rows`` labelled documents, chosen by a hash of their ids."""
+    """doc_id, text, label of at most about ``rows`` labelled documents, chosen by a hash of their ids."""
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
-    chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = bounded_sample(known.groupBy("doc_id").agg(F.min("label").alias("label")), "doc_id", rows)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
+def count_levels(counts: DataFrame) -> list[tuple[int, int, int]]:
+    """For each floor(log2 n), highest first: how many rows of ``counts`` are there, and the sum of their ``n``."""
+    level = F.floor(F.log2("n")).alias("level")
+    return sorted(map(tuple, counts.groupBy(level).agg(F.count(F.lit(1)), F.sum("n")).collect()), reverse=True)
+
+
+def frequent(levels: list[tuple[int, int, int]], most: int) -> Column:
+    """True for the rows of the highest levels, as many of them as hold no more than ``most`` rows."""
+    total, least = 0, 64
+    for level, rows, _ in levels:
+        total += rows
+        if total > most:
+            break
+        least = level
+    return F.floor(F.log2("n")) >= least
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text leaves ``fold`` when divided by ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.bloom import SHARDS, BloomFilter
-from chatlens.llm.frames import map_slices
+from chatlens.llm.frames import count_levels, frequent, map_slices
 from chatlens.llm.hashing import hash_words, mix
 from chatlens.sources.storage import checkpoint_dir
 
@@ -122,19 +122,16 @@ def fit(docs: DataFrame) -> LanguageModel:
     texts = docs.selectExpr("CAST(text AS STRING) AS text")
     add_up = lambda counts: counts.groupBy("gram").agg(F.sum("n").alias("n"))
     words = add_up(map_slices(texts, _count_words, "gram long, n long")).checkpoint()
-    level = F.floor(F.log2("n"))
-    levels = words.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("tokens"))
-    levels = sorted(map(tuple, levels.collect()), reverse=True)
-    fitting = [row[0] for i, row in enumerate(levels) if sum(r[1] for r in levels[: i + 1]) <= FREQUENT_WORDS]
-    frequent = level >= min(fitting, default=64)
-    top = words.where(frequent).orderBy("gram").toArrow()
+    levels = count_levels(words)
+    is_frequent = frequent(levels, FREQUENT_WORDS)
+    top = words.where(is_frequent).orderBy("gram").toArrow()
     share = docs.sparkSession.sparkContext.broadcast
     return LanguageModel(
         tokens=sum(row[2] for row in levels),
         distinct=sum(row[1] for row in levels),
         counts=share(_fill(words, add_up(map_slices(texts, _count_pairs, "gram long, n long")))),
         frequent=share((top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy())),
-        rare=words.where(~frequent),
+        rare=words.where(~is_frequent),
     )
 
 
@@ -149,7 +146,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     as the parts of one document. Other columns are ignored.
     """
     space = float(model.tokens + model.distinct + 1)
-    rounded, frequent = model.counts, model.frequent
+    rounded, exact_counts = model.counts, model.frequent
 
     def score(batch: pa.RecordBatch) -> dict:
         """A row with the sums of each document and one for each of its words that isn't frequent."""
@@ -160,7 +157,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         before[starts] = seen[first[1:] - 1]  # every text follows an end
         both = np.minimum(rounded.value.counts(pairs), before)
         chance = (both + SMOOTHING * (seen + 1) / space) / (before + SMOOTHING)
-        words, counts = frequent.value
+        words, counts = exact_counts.value
         at = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
         exact = np.where(words[at] == tokens, counts[at], 0) if len(words) else np.zeros(len(tokens))
         rare = np.flatnonzero(exact == 0)

@@ -20,7 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.llm.frames import map_slices
+from chatlens.llm.frames import bounded_sample, count_levels, frequent, map_slices
+from chatlens.sources.storage import checkpoint_dir
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9_+/=~.\-]{16,}")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -36,16 +37,18 @@ SAMPLE_ROWS = 50_000
 
 
 def frequent_words(docs: DataFrame) -> tuple[str, ...]:
-    """The most frequent words of all documents, A-Z lower-cased; ties by the alphabet."""
+    """The most frequent words of all documents, lower-cased: at most ``DICTIONARY_WORDS``, without splitting ties."""
 
     def count(batch: pa.RecordBatch) -> dict:
         found = Counter(word for text in batch["text"] for word in (text.as_py() or "").lower().split())
         found = {w: n for w, n in found.items() if SHORTEST <= len(w) <= LONGEST and w.isascii() and w.isalpha()}
         return {"word": list(found), "n": list(found.values())}
 
+    checkpoint_dir(docs.sparkSession)
     counts = map_slices(docs.selectExpr("CAST(text AS STRING) AS text"), count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
-    return tuple(row["word"] for row in top.collect())
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    top = counts.where(frequent(count_levels(counts), DICTIONARY_WORDS))
+    return tuple(sorted(row["word"] for row in top.collect()))
 
 
 @lru_cache(maxsize=2)
@@ -109,15 +112,14 @@ def find_candidates(docs: DataFrame, dictionary: tuple[str, ...]) -> DataFrame:
 def fit(findings: DataFrame) -> RandomForestClassificationModel | None:
     """Train on labelled candidates (features, label 0 or 1); None without both classes.
 
-    At most ``SAMPLE_ROWS`` are used, chosen by a hash, as many of either class as there are up to half.
+    At most ``SAMPLE_ROWS`` are used, chosen by a hash, up to half of them of either class.
     """
-    hashed = F.xxhash64("features")
-    known = findings.select(array_to_vector("features").alias("features"), F.col("label").cast("int").alias("label"), hashed.alias("at"))
-    halves = [known.where(F.col("label") == label).orderBy("at").limit(SAMPLE_ROWS // 2) for label in (0, 1)]
-    sample = halves[0].union(halves[1]).persist()
+    known = findings.select("features", F.col("label").cast("int").alias("label"))
+    halves = [bounded_sample(known.where(F.col("label") == label), "features", SAMPLE_ROWS // 2) for label in (0, 1)]
+    sample = halves[0].union(halves[1]).select(array_to_vector("features").alias("features"), "label").persist()
     if sample.select("label").distinct().count() < 2:
         return None
-    return RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=0).fit(sample.select("features", "label"))
+    return RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=0).fit(sample)
 
 
 def accept(candidates: DataFrame, forest: RandomForestClassificationModel | None, least: float = 0.5) -> DataFrame:
