@@ -5,7 +5,8 @@
     python -m chatlens ingest --tables DIR --out DIR [--merge-notices] [--noon-as-midnight]
 
 ``--tables`` is a folder holding export_lines.parquet and sender_aliases.parquet
-(and export_files.parquet for the reports that need it). Reports are written as
+(and export_files.parquet for the reports that need it), or the output of
+``ingest``, whose stored messages the reports then read instead of parsing again. Reports are written as
 one ';'-separated file without header (csv) or as '(a,b,c)' text lines (txt,
 the default); the output folder is replaced on every run.
 
@@ -27,6 +28,10 @@ from chatlens.sinks.writers import write_report
 from chatlens.sources.exports import write_ingest
 
 
+#: Reports whose rows come in an order that the written file keeps.
+ORDERED_REPORTS = ("monthly_trend_report", "busiest_days_report")
+
+
 def report_names() -> list[str]:
     return sorted(
         name
@@ -79,7 +84,13 @@ def main(argv: list[str] | None = None) -> None:
             if key not in accepted:
                 parser.error(f"{args.name} takes no --{key.replace('_', '-')}")
             kwargs[key] = value
-    write_report(fn(spark, args.tables, **kwargs), args.out, args.format, single_file=not args.multi_file)
+    write_report(
+        fn(spark, args.tables, **kwargs),
+        args.out,
+        args.format,
+        single_file=not args.multi_file,
+        ordered=args.name in ORDERED_REPORTS,
+    )
 
 
 if __name__ == "__main__":

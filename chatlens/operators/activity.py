@@ -9,7 +9,7 @@ share of the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.columns import de_number, month_start, raw_tokens, seconds_between, with_sig4
@@ -161,6 +161,11 @@ def avg_daily_messages_by_sender(messages: DataFrame, days: int) -> DataFrame:
     return with_sig4(agg, "n_messages", "days", "avg_messages").select("sender", "avg_messages")
 
 
+def week_year_label(day: Column) -> Column:
+    """Day, month and ISO week-based year of a date as ddMMyyyy."""
+    return F.concat(F.date_format(day, "ddMM"), F.format_string("%04d", F.extract(F.lit("YEAROFWEEK"), day)))
+
+
 def busiest_days(messages: DataFrame, week_year: bool = False) -> DataFrame:
     """day_label (ddMMyyyy), n_messages; busiest first, ties by earlier day.
 
@@ -174,10 +179,7 @@ def busiest_days(messages: DataFrame, week_year: bool = False) -> DataFrame:
         return per_day.orderBy(F.desc("n_messages"), F.asc("day")).select(
             day_label(F.col("day")).alias("day_label"), "n_messages"
         )
-    label = F.concat(
-        F.date_format(day, "ddMM"), F.format_string("%04d", F.extract(F.lit("YEAROFWEEK"), day))
-    )
-    per_label = messages.groupBy(label.alias("day_label")).agg(
+    per_label = messages.groupBy(week_year_label(day).alias("day_label")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.min(day).alias("first_day")
     )
     return per_label.orderBy(F.desc("n_messages"), F.asc("first_day")).select("day_label", "n_messages")

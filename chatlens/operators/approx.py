@@ -66,12 +66,12 @@ def approx_message_length_quantiles(messages: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_words(messages: DataFrame, n: int = 100) -> DataFrame:
-    """word, n_uses_est for the n most used words.
+def approx_top_words(messages: DataFrame, n: int = 100, tracked: int = 100_000) -> DataFrame:
+    """word, n_uses_est for the n most used words, from one pass over them.
 
-    Counts are combined map-side per word and only the top n survive the final
-    top-n sort, so the estimate is in fact exact; ties at the cut go to the
-    smaller word.
+    Each task keeps a frequent-items sketch of at most ``tracked`` words, so
+    memory doesn't grow with the vocabulary. An estimate is off by no more
+    than a few times the number of words used divided by ``tracked``.
     """
-    counts = word_occurrences(messages).groupBy("word").agg(F.count(F.lit(1)).alias("n_uses_est"))
-    return counts.orderBy(F.desc("n_uses_est"), F.asc("word")).limit(n)
+    top = word_occurrences(messages).agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "n_uses_est")

@@ -235,4 +235,6 @@ def reply_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         prev_total = totals["t"]
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {rounds} rounds")
     return y.select(F.col("node").alias("sender"), (F.col("y") / F.lit(prev_total)).alias("score"))

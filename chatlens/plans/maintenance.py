@@ -25,7 +25,7 @@ from chatlens.functions.columns import month_start
 from chatlens.operators.conversation import MESSAGE_KEY
 from chatlens.sources import exports
 from chatlens.plans import tables
-from chatlens.sources.storage import run_folder
+from chatlens.sources.storage import path_exists, run_folder
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -39,13 +39,21 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-MERGE_LOG_SCHEMA = T.StructType([T.StructField("file_id", T.LongType())])
-
+#: Declared, as an inferred schema would read chat "007" back as the number 7.
+PARTITIONED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("sender", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("msg_type", T.StringType()),
+        T.StructField("chat_id", T.StringType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+MERGE_LOG_SCHEMA = T.StructType([T.StructField("file_id", T.LongType())])
 
 
 # Partitioned messages ---------------------------------------------------------
@@ -65,7 +73,7 @@ def write_messages_partitioned(messages: DataFrame, path: str) -> None:
     """
     (
         with_month(messages)
-        .repartition("chat_id", "month")
+        .hint("rebalance", F.col("chat_id"), F.col("month"))  # splits a month of a very busy chat
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("chat_id", "month")
@@ -75,7 +83,7 @@ def write_messages_partitioned(messages: DataFrame, path: str) -> None:
 
 def read_messages_partitioned(spark: SparkSession, path: str, chat_id: str | None = None) -> DataFrame:
     """The stored messages; a chat filter prunes every other chat's folders."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(PARTITIONED_SCHEMA).parquet(path)
     if chat_id is not None:
         df = df.filter(F.col("chat_id") == chat_id)
     return df.select("file_id", "line_no", "chat_id", "month", "ts", "sender", "body", "msg_type")
@@ -130,9 +138,9 @@ def merge_exports(
     export order and ``files_per_batch`` files at a time; returns the table."""
     table_path = os.path.join(workdir, "messages")
     log_path = os.path.join(workdir, "merged_files")
-    if not _exists(spark, table_path):
+    if not path_exists(spark, table_path):
         spark.createDataFrame([], HISTORY_SCHEMA).write.mode("append").parquet(table_path)
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         spark.createDataFrame([], MERGE_LOG_SCHEMA).write.mode("append").parquet(log_path)
     done = spark.read.schema(MERGE_LOG_SCHEMA).parquet(log_path)
     # The merge plan is one id per export file (not per message), taken to the
@@ -199,7 +207,11 @@ class ExportStreamIngest:
         )
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(os.path.join(self.workdir, "messages")).select(*exports.MESSAGE_COLUMNS)
+        return self._read(spark, "messages", exports.MESSAGES_SCHEMA)
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(os.path.join(self.workdir, "rejects")).select(*exports.REJECT_COLUMNS)
+        return self._read(spark, "rejects", exports.REJECTS_SCHEMA)
+
+    def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        path = os.path.join(self.workdir, name)
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

@@ -10,6 +10,7 @@ text lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.operators import activity, approx, attribution, conversation, graph, matching, models, summary, words
 from chatlens.operators.quality import ingest_quality_by_file as quality_by_file
@@ -33,6 +34,18 @@ def ingest_chat_exports(spark: SparkSession, folder: str) -> DataFrame:
     return tables.messages(spark, folder)
 
 
+def messages_in_original_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages as the original tool read them, each with its day's label and that day's number of messages.
+
+    System notices continue the message before them, hour 12 is hour 0 and
+    days are labelled by week-based year.
+    """
+    messages = tables.messages(spark, folder, merge_notices=True, noon_as_midnight=True)
+    labelled = messages.withColumn("day_label", activity.week_year_label(F.col("ts").cast("date")))
+    days = activity.busiest_days(messages, week_year=True).withColumnRenamed("n_messages", "day_messages")
+    return labelled.join(days, "day_label").select(*exports.MESSAGE_COLUMNS, "day_label", "day_messages")
+
+
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return exports.ingest_rejects(tables.export_lines(spark, folder))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.sources import exports
 from chatlens.sources.feed import read_message_feed
+from chatlens.sources.storage import path_exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,7 +38,10 @@ def message_feed(spark: SparkSession, folder: str) -> DataFrame:
 def messages(
     spark: SparkSession, folder: str, merge_notices: bool = False, noon_as_midnight: bool = False
 ) -> DataFrame:
-    """Typed, alias-resolved messages parsed from the folder's export lines."""
+    """Typed, alias-resolved messages: those stored in the folder, else parsed from its export lines."""
+    stored = os.path.join(folder, "messages")
+    if path_exists(spark, stored):
+        return spark.read.schema(exports.MESSAGES_SCHEMA).parquet(stored)
     return exports.ingest_messages(
         export_lines(spark, folder),
         sender_aliases(spark, folder),

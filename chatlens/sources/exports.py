@@ -62,8 +62,21 @@ SENDER_ALIASES_SCHEMA = T.StructType(
     ]
 )
 
-MESSAGE_COLUMNS = ["file_id", "line_no", "chat_id", "ts", "sender", "body", "msg_type"]
-REJECT_COLUMNS = ["file_id", "line_no", "chat_id", "record", "reason"]
+_PLACE = [
+    T.StructField("file_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("chat_id", T.StringType()),
+]
+MESSAGES_SCHEMA = T.StructType(
+    [
+        *_PLACE,
+        T.StructField("ts", T.TimestampNTZType()),
+        *[T.StructField(name, T.StringType()) for name in ("sender", "body", "msg_type")],
+    ]
+)
+REJECTS_SCHEMA = T.StructType([*_PLACE, *[T.StructField(name, T.StringType()) for name in ("record", "reason")]])
+MESSAGE_COLUMNS = MESSAGES_SCHEMA.names
+REJECT_COLUMNS = REJECTS_SCHEMA.names
 
 # The header line up to and including the first ": " after the sender.
 _SENDER_PREFIX = r"(?s)^(\d{1,2})\.(\d{1,2})\.(\d{4}|\d{2}), (\d{1,2}):(\d{2}):(\d{2}): ([^\n]*?): "
