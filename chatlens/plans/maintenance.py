@@ -2,11 +2,10 @@
 
 * ``write_messages_partitioned`` stores messages partitioned by chat and
   month; rewriting replaces only the partitions present in the input.
-* ``merge_exports`` folds export files into a de-duplicated messages table
-  one batch of files at a time, in export order. A message key's copy count
-  only ever grows to the largest count of any one merged file, so each merge
-  only appends the missing copies; a file merged twice adds nothing, and a
-  log of merged files lets a stopped merge resume.
+* ``merge_exports`` folds new export files into a de-duplicated messages
+  table. A message key's copy count only ever grows to the largest count of any
+  one merged file, so each merge only appends the missing copies; a file merged
+  twice adds nothing, and a log of merged files lets a stopped merge resume.
 * ``ExportStreamIngest`` ingests export files arriving in a folder with
   Structured Streaming; each micro-batch holds whole files and is written to
   its own batch partition, so a replayed batch overwrites itself.
@@ -99,60 +98,40 @@ def write_messages_partitioned_job(spark: SparkSession, folder: str) -> DataFram
 # Merging exports ----------------------------------------------------------------
 
 
-def export_order(files: DataFrame) -> DataFrame:
-    """Export files in merge order: exported_at (unknown last), then file_id."""
-    return files.orderBy(F.col("exported_at").asc_nulls_last(), F.col("file_id")).select("file_id")
-
-
-def merge_export_batch(spark: SparkSession, messages: DataFrame, table_path: str) -> None:
-    """Upsert one batch of files' messages into the de-duplicated table."""
-    per_file = messages.groupBy(*MESSAGE_KEY, "file_id").agg(
-        F.count(F.lit(1)).alias("n"), F.first("msg_type").alias("msg_type")
-    )
-    wanted = per_file.groupBy(*MESSAGE_KEY).agg(F.max("n").alias("k_new"), F.first("msg_type").alias("msg_type"))
-    held = (
-        spark.read.schema(HISTORY_SCHEMA).parquet(table_path).groupBy(*MESSAGE_KEY).agg(F.max("copy").alias("k_old"))
-    )
-    missing = wanted.join(held, MESSAGE_KEY, "left").select(
-        *MESSAGE_KEY, F.coalesce("k_old", F.lit(0)).alias("k_old"), "k_new", "msg_type"
-    )
-    rows = missing.filter(F.col("k_new") > F.col("k_old")).select(
-        *MESSAGE_KEY,
-        F.explode(F.sequence(F.col("k_old") + 1, F.col("k_new"))).alias("copy"),
-        "msg_type",
-    )
-    rows.select(*MESSAGE_KEY, F.col("copy").cast("int").alias("copy"), "msg_type").write.mode("append").parquet(
-        table_path
-    )
+def merge_messages(spark: SparkSession, messages: DataFrame, table_path: str) -> None:
+    """Add the copies of ``messages`` that the de-duplicated table does not hold yet."""
+    per_file = messages.groupBy(*MESSAGE_KEY, "file_id").agg(F.count(F.lit(1)).alias("n"))
+    wanted = per_file.groupBy(*MESSAGE_KEY).agg(F.max("n").alias("k_new"))
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(table_path)
+    concerned = stored.join(messages.select("chat_id").distinct(), "chat_id", "left_semi")
+    held = concerned.groupBy(*MESSAGE_KEY).agg(F.max("copy").alias("k_old"))
+    k_old = F.coalesce("k_old", F.lit(0))
+    missing = wanted.join(held, MESSAGE_KEY, "left").where(F.col("k_new") > k_old)
+    copies = F.sequence((k_old + 1).cast("int"), F.col("k_new").cast("int"))
+    rows = missing.select(*MESSAGE_KEY, F.explode(copies).alias("copy"))
+    exports.classify_messages(rows).write.mode("append").parquet(table_path)
 
 
 def merge_exports(
-    spark: SparkSession,
-    lines: DataFrame,
-    files: DataFrame,
-    aliases: DataFrame,
-    workdir: str,
-    files_per_batch: int = 8,
+    spark: SparkSession, lines: DataFrame, files: DataFrame, aliases: DataFrame, workdir: str
 ) -> DataFrame:
-    """Merge every not yet merged export file into ``workdir/messages``, in
-    export order and ``files_per_batch`` files at a time; returns the table."""
+    """Merge all export files that are not merged yet into ``workdir/messages``; returns the table.
+
+    A message has as many copies as the file that holds it most often, so the
+    order of files doesn't matter and all pending ones are merged in one pass.
+    They are logged after that: a merge that was stopped starts over, and
+    finds what it had already added.
+    """
     table_path = os.path.join(workdir, "messages")
     log_path = os.path.join(workdir, "merged_files")
-    if not path_exists(spark, table_path):
-        spark.createDataFrame([], HISTORY_SCHEMA).write.mode("append").parquet(table_path)
-    if not path_exists(spark, log_path):
-        spark.createDataFrame([], MERGE_LOG_SCHEMA).write.mode("append").parquet(log_path)
-    done = spark.read.schema(MERGE_LOG_SCHEMA).parquet(log_path)
-    # The merge plan is one id per export file (not per message), taken to the
-    # driver only to cut it into batches.
-    ordered = [r.file_id for r in export_order(files).collect()]
-    merged = {r.file_id for r in done.select("file_id").collect()}
-    pending = [f for f in ordered if f not in merged]
-    for start in range(0, len(pending), files_per_batch):
-        batch = pending[start : start + files_per_batch]
-        batch_lines = lines.filter(F.col("file_id").isin(batch))
-        merge_export_batch(spark, exports.ingest_messages(batch_lines, aliases), table_path)
-        spark.createDataFrame([(f,) for f in batch], MERGE_LOG_SCHEMA).write.mode("append").parquet(log_path)
+    for path, schema in ((table_path, HISTORY_SCHEMA), (log_path, MERGE_LOG_SCHEMA)):
+        if not path_exists(spark, path):
+            spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    merged = spark.read.schema(MERGE_LOG_SCHEMA).parquet(log_path)
+    pending = files.select("file_id").distinct().join(merged, "file_id", "left_anti")
+    if not pending.isEmpty():
+        merge_messages(spark, exports.ingest_messages(lines.join(pending, "file_id", "left_semi"), aliases), table_path)
+        pending.write.mode("append").parquet(log_path)
     return spark.read.schema(HISTORY_SCHEMA).parquet(table_path)
 
 
@@ -214,4 +193,6 @@ class ExportStreamIngest:
 
     def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         path = os.path.join(self.workdir, name)
-        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)  # without the batch number

@@ -138,3 +138,26 @@ def test_top_words_of_a_small_table_are_exact(spark):
     rows = [("c", "Bo", " ".join(["a"] * i + ["b"] * 2 + [f"r{i}"])) for i in range(1, 20)]
     top = approx.approx_top_words(messages(spark, rows), 2).collect()
     assert [tuple(r) for r in top] == [("a", 190), ("b", 38)]
+
+
+def test_merging_twice_and_after_a_stop_adds_nothing(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    lines, files, aliases = (f(spark, folder) for f in (tables.export_lines, tables.export_files, tables.sender_aliases))
+    merge = lambda files, work: maintenance.merge_exports(spark, lines, files, aliases, os.path.join(scratch_dir, work))
+    rows = lambda df: sorted(map(str, df.collect()))
+    want = rows(merge(files, "once"))
+    merge(files.where("file_id % 2 = 0"), "parts")
+    messages = tables.messages(spark, folder).where("file_id % 3 = 0")
+    maintenance.merge_messages(spark, messages, os.path.join(scratch_dir, "parts", "messages"))  # stopped before the log
+    assert rows(merge(files, "parts")) == want == rows(merge(files, "parts"))
+
+
+def test_feed_views_read_only_the_days_of_a_batch(spark, scratch_dir, capsys):
+    job = feed.FeedTableJob(scratch_dir)
+    job.process_batch(spark.createDataFrame([feed_row(i, i * 1440) for i in range(5)], MESSAGE_FEED_SCHEMA), 0)
+    batch = spark.createDataFrame([feed_row(9, 1440)], MESSAGE_FEED_SCHEMA)
+    view, table = feed.VIEWS["hourly_counts"], job.read_feed(spark)
+    rows = view.select_rows(view.affected(batch, table), table)
+    rows.explain()
+    assert "PartitionFilters: [isnotnull(sent_day" in capsys.readouterr().out
+    assert [r["event_id"] for r in rows.collect()] == [1]
