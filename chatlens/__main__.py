@@ -24,14 +24,11 @@ import inspect
 from pyspark.sql import SparkSession
 
 from chatlens.plans import reports, tables
+from chatlens.plans.report_suite import ORDERED_REPORTS
 from chatlens.sinks.writers import write_report
 from chatlens.sources.exports import write_ingest
 
 
-#: Reports whose rows come in an order that the written file keeps.
-ORDERED_REPORTS = ("monthly_trend_report", "busiest_days_report")
-
-
 def report_names() -> list[str]:
     return sorted(
         name

@@ -125,6 +125,14 @@ def message_word_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def daily_activity(messages: DataFrame) -> DataFrame:
+    """chat_id, day, sender, msg_type, n_messages, n_words; media have no words."""
+    n_words = F.when(F.col("msg_type") == "TEXT", F.size(raw_tokens(F.col("body")))).otherwise(0)
+    return messages.groupBy("chat_id", F.col("ts").cast("date").alias("day"), "sender", "msg_type").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum(n_words).alias("n_words")
+    )
+
+
 def avg_words_per_message(messages: DataFrame) -> DataFrame:
     """sender, avg_words: words per TEXT message, 4 significant digits."""
     counts = message_word_counts(messages)

@@ -34,8 +34,8 @@ def dedupe_overlapping_exports(messages: DataFrame) -> DataFrame:
     )
 
 
-def conversation_sessions(history: DataFrame, gap: int = 3600) -> DataFrame:
-    """chat_id, session_start, session_end, n_messages, n_senders, starter.
+def with_sessions(history: DataFrame, gap: int = 3600) -> DataFrame:
+    """``history`` (without msg_type) with the ``session_start`` of each message.
 
     A session starts at a chat's first message and at every message more than
     ``gap`` seconds after the previous one. Each message's session is the
@@ -55,15 +55,19 @@ def conversation_sessions(history: DataFrame, gap: int = 3600) -> DataFrame:
             F.col("ts"),
         ),
     )
-    tagged = with_running_max(
+    return with_running_max(
         starts,
         keys=["chat_id"],
         order=HISTORY_ORDER,
         value="start_ts",
         bucket=hour_bucket(F.col("ts")),
         out="session_start",
-    )
-    return tagged.groupBy("chat_id", "session_start").agg(
+    ).drop("prev_ts", "start_ts")
+
+
+def conversation_sessions(history: DataFrame, gap: int = 3600) -> DataFrame:
+    """chat_id, session_start, session_end, n_messages, n_senders, starter."""
+    return with_sessions(history, gap).groupBy("chat_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_messages"),
         F.countDistinct("sender").alias("n_senders"),

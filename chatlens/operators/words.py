@@ -141,6 +141,34 @@ def top_words_per_sender(messages: DataFrame, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k)
 
 
+def distinctive_words(messages: DataFrame, k: int = 10) -> DataFrame:
+    """sender, rank, word, n_uses, n_others, score: the k words that set each sender apart.
+
+    ``score`` is the log-likelihood ratio of the sender's uses of a word and
+    everyone else's. Only words that the sender uses at a higher rate than the
+    others count; equal scores go by word.
+    """
+    if k < 1:
+        raise ValueError("k must be positive")
+    uses = word_occurrences(messages).groupBy("sender", "word").agg(F.count(F.lit(1)).alias("a"))
+    by_word = uses.groupBy("word").agg(F.sum("a").alias("of_word"))
+    by_sender = uses.groupBy("sender").agg(F.sum("a").alias("c"))
+    total = by_sender.agg(F.sum("c").alias("total"))  # one row
+    counts = uses.join(by_word, "word").join(by_sender, "sender").join(F.broadcast(total))
+    counts = counts.select(
+        "sender", "word", "a", (F.col("of_word") - F.col("a")).alias("b"), "c", (F.col("total") - F.col("c")).alias("d")
+    )
+    exact = lambda name: F.col(name).cast("decimal(19,0)")  # products of counts may not fit a long
+    a, b, c, d = (F.col(name).cast("double") for name in "abcd")
+    others = F.when(F.col("b") == 0, F.lit(0.0)).otherwise(b * F.ln(b * (c + d) / (d * (a + b))))
+    scored = counts.where(exact("a") * exact("d") > exact("b") * exact("c")).withColumn(
+        "score", 2 * (a * F.ln(a * (c + d) / (c * (a + b))) + others)
+    )
+    best = Window.partitionBy("sender").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("sender", "rank", "word", F.col("a").alias("n_uses"), F.col("b").alias("n_others"), "score")
+
+
 def vocabulary_growth(messages: DataFrame) -> DataFrame:
     """month, n_uses, n_distinct, n_new_words, vocabulary_size per calendar month."""
     words = word_occurrences(messages).select("word", month_start(F.col("ts")).alias("month"))

@@ -45,6 +45,33 @@ SELECT chat_id, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGI
 FROM numbered GROUP BY chat_id, session_no
 """
 
+CONVERSATION_SEARCH_SQL = HISTORY_CTE + f"""
+, numbered AS (
+    SELECT *, sum(CASE WHEN prev_ts IS NULL OR epoch(ts) - epoch(prev_ts) > 3600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY chat_id ORDER BY ts, sender, body, copy ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM ordered
+),
+sessions AS (SELECT *, min(ts) OVER (PARTITION BY chat_id, session_no) AS session_start FROM numbered),
+uses AS (
+    SELECT chat_id, session_start, lower(unnest(regexp_extract_all(body, {_WORD_RE}))) AS word
+    FROM sessions WHERE msg_type = 'TEXT'
+),
+sizes AS (SELECT chat_id, session_start, count(*) AS len FROM uses GROUP BY 1, 2),
+totals AS (SELECT count(*) AS docs, avg(len) AS avg_len FROM sizes),
+hits AS (
+    SELECT chat_id, session_start, word, count(*) AS f FROM uses
+    WHERE word IN ('kaffee', 'pause', 'quer') GROUP BY 1, 2, 3
+),
+held AS (SELECT word, count(*) AS n FROM hits GROUP BY 1),
+scored AS (
+    SELECT chat_id, session_start, list_sort(list(word)) AS matched,
+           round(sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * len / avg_len))), 6) AS score
+    FROM hits JOIN held USING (word) JOIN sizes USING (chat_id, session_start), totals GROUP BY 1, 2
+)
+SELECT row_number() OVER (ORDER BY score DESC, chat_id, session_start)::INT AS rank, chat_id, session_start, score, matched
+FROM scored QUALIFY rank <= 20
+"""
+
 _REPLIES = """
 , replies AS (
     SELECT chat_id, sender AS from_sender, prev_sender AS to_sender,
@@ -142,6 +169,49 @@ r AS (SELECT *, rank() OVER (PARTITION BY sender ORDER BY n DESC) AS rk FROM c)
 SELECT sender, word, n::BIGINT AS n_uses, rk::INT AS rank FROM r WHERE rk <= 10
 """
 
+DISTINCTIVE_WORDS_BY_SENDER_SQL = MESSAGES_CTE + """
+, uses AS (SELECT sender, word, count(*) AS a FROM words GROUP BY 1, 2),
+counts AS (
+    SELECT sender, word, a, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY sender) AS c,
+           sum(a) OVER () - sum(a) OVER (PARTITION BY sender) AS d
+    FROM uses
+),
+scored AS (
+    SELECT sender, word, a, b, 2 * (a * ln(a::DOUBLE * (c + d) / (c::DOUBLE * (a + b)))
+           + CASE WHEN b = 0 THEN 0 ELSE b * ln(b::DOUBLE * (c + d) / (d::DOUBLE * (a + b))) END) AS score
+    FROM counts WHERE a * d > b * c
+)
+SELECT sender, row_number() OVER (PARTITION BY sender ORDER BY score DESC, word)::INT AS rank, word,
+       a::BIGINT AS n_uses, b::BIGINT AS n_others, score
+FROM scored QUALIFY rank <= 10
+"""
+
+GROUP_MEMBERSHIP_PERIODS_SQL = MESSAGES_CTE + r"""
+, notices AS (
+    SELECT chat_id, ts::TIMESTAMP AS ts,
+           regexp_replace(split_part(record, chr(10), 1), '^[0-9.]+, [0-9:]+: ', '') AS notice
+    FROM classified WHERE reason = 'system_notice'
+),
+named AS (
+    SELECT chat_id, ts, notice LIKE '_% hat die Gruppe verlassen' AS leaves,
+           CASE WHEN notice LIKE '_% hat die Gruppe verlassen' THEN regexp_extract(notice, '^(.+) hat die Gruppe verlassen$', 1)
+                WHEN notice LIKE '_% ist beigetreten' THEN regexp_extract(notice, '^(.+) ist beigetreten$', 1)
+                WHEN notice LIKE '_% hat _% hinzugefügt' THEN regexp_extract(notice, '^.+? hat (.+) hinzugefügt$', 1) END AS name
+    FROM notices
+),
+events AS (
+    SELECT DISTINCT chat_id, coalesce(canonical, name) AS member, ts, leaves
+    FROM named LEFT JOIN aliases ON alias = name WHERE name IS NOT NULL
+),
+stays AS (
+    SELECT *, coalesce(sum(leaves::INT) OVER (PARTITION BY chat_id, member ORDER BY ts, leaves
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stay
+    FROM events
+)
+SELECT chat_id, member, min(ts) FILTER (NOT leaves) AS joined_at, max(ts) FILTER (leaves) AS left_at
+FROM stays GROUP BY chat_id, member, stay
+"""
+
 WEEKDAY_HOUR_HEATMAP_SQL = MESSAGES_CTE + """
 SELECT (dayofweek(ts) + 1)::INT AS weekday, hour(ts)::INT AS hour, count(*)::BIGINT AS n_messages,
        count(DISTINCT sender)::BIGINT AS n_senders
@@ -372,3 +442,9 @@ FROM tests t LEFT JOIN best b ON b.file_id = t.file_id AND b.line_no = t.line_no
 WRITE_MESSAGES_PARTITIONED_SQL = MESSAGES_CTE + """
 SELECT file_id, line_no, chat_id, date_trunc('month', ts)::DATE AS month, ts, sender, body, msg_type FROM messages
 """
+
+DAILY_ACTIVITY_SQL = HISTORY_CTE + f"""
+SELECT chat_id, ts::DATE AS day, sender, msg_type, count(*)::BIGINT AS n_messages,
+       sum(CASE WHEN msg_type = 'TEXT' THEN len(regexp_extract_all(body, {_WORD_RE})) ELSE 0 END)::BIGINT AS n_words
+FROM history GROUP BY 1, 2, 3, 4
+"""

@@ -9,18 +9,36 @@ text lines.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.operators import activity, approx, attribution, conversation, graph, matching, models, summary, words
+from chatlens.operators import (
+    activity,
+    approx,
+    attribution,
+    conversation,
+    graph,
+    matching,
+    membership,
+    models,
+    pseudonyms,
+    search,
+    summary,
+    words,
+)
 from chatlens.operators.quality import ingest_quality_by_file as quality_by_file
 from chatlens.plans import tables
 from chatlens.sources import exports
 from chatlens.sources.feed import dedupe_feed
+from chatlens.sources.storage import run_folder
 
 DEFAULT_DAYS = 1826
 DEFAULT_PATTERN = "der|die|qu.*"
 DEFAULT_NAME = "Ma"
+DEFAULT_SEARCH = "Kaffee-Pause quer"
+DEFAULT_SECRET = "demo"
 
 
 # Ingest ---------------------------------------------------------------------
@@ -248,6 +266,30 @@ def sender_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return words.sender_vocabulary(tables.messages(spark, folder))
 
 
+def distinctive_words_by_sender(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return words.distinctive_words(tables.messages(spark, folder), k)
+
+
+def group_membership_periods(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = exports.parsed_records(tables.export_lines(spark, folder))
+    return membership.membership_periods(membership.membership_events(parsed, tables.sender_aliases(spark, folder)))
+
+
+def conversation_search(spark: SparkSession, folder: str, text: str = DEFAULT_SEARCH, k: int = 20) -> DataFrame:
+    """Index all conversations, then list those that best match the words of ``text``."""
+    index = run_folder(spark, "word_index")
+    search.write_word_index(_history(spark, folder), index)
+    return search.search_conversations(spark, index, text, k)
+
+
+def pseudonymised_messages(spark: SparkSession, folder: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """Store a copy of the messages without names and phone numbers, and read it back."""
+    copy = os.path.join(run_folder(spark, "pseudonymised"), "messages")
+    shared = pseudonyms.pseudonymise(tables.raw_messages(spark, folder), tables.sender_aliases(spark, folder), secret)
+    shared.select(*exports.MESSAGE_COLUMNS).write.parquet(copy)
+    return spark.read.schema(exports.MESSAGES_SCHEMA).parquet(copy)
+
+
 def monthly_active_senders(spark: SparkSession, folder: str) -> DataFrame:
     return summary.monthly_active_senders(tables.messages(spark, folder))
 

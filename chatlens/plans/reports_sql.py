@@ -147,3 +147,29 @@ SELECT file_id, line_no, chat_id, sender,
        len(regexp_extract_all(body, '[^ \\t\\n\\r\\f.,:;\\-!?"''()' || chr(8220) || chr(8221) || ']+'))::BIGINT AS n_words
 FROM messages WHERE msg_type = 'TEXT'
 """
+
+
+def _suite_rows(report: str, sql: str, word: str, sender: str, label: str, value: str, growth: str = "NULL") -> str:
+    return (
+        f"SELECT '{report}' AS report, {word}::VARCHAR AS word, {sender}::VARCHAR AS sender, {label}::VARCHAR AS label, "
+        f"{value}::DOUBLE AS value, {growth}::VARCHAR AS growth FROM ({sql})"
+    )
+
+
+REPORT_SUITE_SQL = " UNION ALL ".join(
+    [
+        _suite_rows("sender_message_counts_report", SENDER_MESSAGE_COUNTS_REPORT_SQL, "NULL", "sender", "NULL", "n_messages"),
+        _suite_rows("sender_type_counts_report", SENDER_TYPE_COUNTS_REPORT_SQL, "NULL", "sender", "msg_type", "n_messages"),
+        _suite_rows("monthly_trend_report", MONTHLY_TREND_REPORT_SQL, "NULL", "sender", "month_label", "n_messages", "growth"),
+        _suite_rows("word_frequency_report", WORD_FREQUENCY_REPORT_SQL, "word", "NULL", "NULL", "n_uses"),
+        _suite_rows("word_by_sender_report", WORD_BY_SENDER_REPORT_SQL, "word", "sender", "NULL", "n_uses"),
+        _suite_rows("word_by_sender_day_report", WORD_BY_SENDER_DAY_REPORT_SQL, "word", "sender", "day", "n_uses"),
+        _suite_rows("first_word_use_report", FIRST_WORD_USE_REPORT_SQL, "word", "sender", "ts", "NULL"),
+        _suite_rows("avg_words_per_message_report", AVG_WORDS_PER_MESSAGE_REPORT_SQL, "NULL", "sender", "NULL", "avg_words"),
+        _suite_rows("avg_gap_minutes_report", AVG_GAP_MINUTES_REPORT_SQL, "NULL", "sender", "NULL", "avg_gap_minutes"),
+        _suite_rows("busiest_days_report", BUSIEST_DAYS_REPORT_SQL, "NULL", "NULL", "day_label", "n_messages"),
+        _suite_rows("hourly_average_report", HOURLY_AVERAGE_REPORT_SQL, "NULL", "NULL", "hour", "avg_messages"),
+        _suite_rows("weekday_average_report", WEEKDAY_AVERAGE_REPORT_SQL, "NULL", "NULL", "weekday", "avg_messages"),
+        _suite_rows("daily_average_by_sender_report", DAILY_AVERAGE_BY_SENDER_REPORT_SQL, "NULL", "sender", "NULL", "avg_messages"),
+    ]
+)
