@@ -8,6 +8,7 @@ must equal a single run, with nothing lost or counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -137,3 +138,12 @@ def test_approx_hourly_senders_close_to_exact(spark, scratch_dir):
     assert len(est) == len(exact)
     for chat_id, hour, n in exact:
         assert abs(est[(chat_id, hour)] - n) <= max(1.0, 0.05 * n)
+
+
+def test_sessions_go_on_over_midnight(spark):
+    at = lambda day, hour, minute: dt.datetime(2020, 1, day, hour, minute)
+    sent = [at(1, 23, 20), at(1, 23, 50), at(2, 0, 10), at(2, 0, 40), at(2, 1, 11), at(4, 0, 0)]
+    rows = [(i, "c", "Ann", time, time, "text", "", None) for i, time in enumerate([*sent, sent[1]])]
+    sessions = jobs.across_days(jobs.sender_sessions(spark.createDataFrame(rows, MESSAGE_FEED_SCHEMA)))
+    found = sessions.orderBy("session_start").select("session_start", "session_end", "n_messages").collect()
+    assert list(map(tuple, found)) == [(sent[0], sent[3], 5), (sent[4], sent[4], 1), (sent[5], sent[5], 1)]
