@@ -31,11 +31,6 @@ class BloomFilter:
         for word, bit in self._places(hashes):
             np.bitwise_or.at(self.words.reshape(-1), word, bit)
 
-    def full(self) -> bool:
-        """Whether half of the bits of the shards in use are set."""
-        used = self.words[self.words.any(axis=1)]
-        return bool(np.bitwise_count(used).sum() >= 32 * used.size) if used.size else False
-
     def has(self, hashes: np.ndarray) -> np.ndarray:
         found = np.ones(len(hashes), bool)
         flat = self.words.reshape(-1)

@@ -3,7 +3,8 @@
 Counts of words and word pairs come from the whole training corpus. They are
 rounded to powers of two: an n-gram counted c times is in the filter at levels
 1 to 1 + log2(c), so probing level after level finds its count again. The
-filter has a fixed size and is broadcast; the most frequent pairs go in first.
+filter has a fixed size and is broadcast; the most frequent n-grams go in first,
+and the counts of those that it has no room for are joined.
 A second score uses exact word counts: those of frequent words are broadcast
 too, a bounded number of them, and those of rare ones are joined.
 """
@@ -26,8 +27,6 @@ from chatlens.sources.storage import checkpoint_dir
 
 #: Size of the broadcast filter.
 FILTER_BITS = 1 << 29
-#: Pairs counted less often are left to the word model.
-LEAST_PAIRS = 2
 #: Frequent words whose exact counts are broadcast, at most.
 FREQUENT_WORDS = 1 << 20
 #: How many occurrences of a word its own pairs must have to weigh as much as the word model.
@@ -54,6 +53,11 @@ def _at_level(grams: np.ndarray, level: int) -> np.ndarray:
     return mix(grams + _LEVEL * np.full(1, level, np.uint64)) & ~shard | grams & shard
 
 
+def _rounded(counts: np.ndarray) -> np.ndarray:
+    """The middle of the level of each count, from 1 on."""
+    return 1.5 * 2 ** np.floor(np.log2(counts)) - 0.5
+
+
 class CountFilter:
     """Rounded counts of n-grams by repeated probes of one Bloom filter."""
 
@@ -71,7 +75,7 @@ class CountFilter:
         found, left, level = np.zeros(len(distinct)), np.arange(len(distinct)), 1
         while len(left):
             left = left[self.filter.has(_at_level(distinct[left], level))]
-            found[left] = 1 if level == 1 else 1.5 * 2 ** (level - 1) - 0.5
+            found[left] = 1.5 * 2 ** (level - 1) - 0.5
             level += 1
         return found[place]
 
@@ -80,9 +84,13 @@ class CountFilter:
 class LanguageModel:
     tokens: int
     distinct: int
+    #: Rounded counts of the n-grams counted ``least`` times or more, but for frequent words.
     counts: Broadcast
+    least: int
     frequent: Broadcast
     rare: DataFrame
+    #: Pairs counted less than ``least`` times.
+    rare_pairs: DataFrame
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -95,25 +103,32 @@ def _count_pairs(batch: pa.RecordBatch) -> dict:
     return {"gram": gram.view(np.int64), "n": n}
 
 
-def _fill(words: DataFrame, pairs: DataFrame) -> CountFilter:
-    """All words, then pairs by falling count until half of a shard's bits are set."""
+def _fill(grams: DataFrame) -> tuple[CountFilter, int]:
+    """A filter with n-grams by falling count, half full at most, and the count from which it holds all of them."""
+    result, least = CountFilter(FILTER_BITS), 1
+    room = FILTER_BITS / SHARDS * np.log(2) / result.filter.probes
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = CountFilter(FILTER_BITS)
+        made, used, least = CountFilter(FILTER_BITS), np.zeros(SHARDS), 1
         for batch in batches:
+            if least > 1:
+                continue
             gram, n = batch["gram"].to_numpy().view(np.uint64), batch["n"].to_numpy()
-            if made.filter.full():
-                gram, n = gram[gram < _SIGN], n[gram < _SIGN]
-            made.add(gram, n)
-        for shard in np.flatnonzero(made.filter.words.any(axis=1)):
-            yield pa.RecordBatch.from_pydict({"shard": [int(shard)], "words": [made.filter.words[shard].tobytes()]})
-
-    grams = words.union(pairs.where(F.col("n") >= LEAST_PAIRS))
-    dealt = grams.repartition(F.col("gram").bitwiseAND(SHARDS - 1)).sortWithinPartitions(F.col("gram") < 0, F.desc("n"))
-    result = CountFilter(FILTER_BITS)
-    for row in dealt.mapInArrow(fill, "shard long, words binary").toLocalIterator():
+            shard, levels, fit = (gram % np.uint64(SHARDS)).astype(np.int64), 1 + np.floor(np.log2(n)), len(n)
+            while (now := used + np.bincount(shard[:fit], levels[:fit], SHARDS)).max() > room:
+                fit //= 2
+            made.add(gram[:fit], n[:fit])
+            used = now
+            if fit < len(n):
+                least = 2 ** int(levels[fit])
+        for shard in np.flatnonzero(used).tolist() or [0] * (least > 1):
+            yield pa.RecordBatch.from_pydict({"shard": [shard], "words": [made.filter.words[shard].tobytes()], "least": [least]})
+
+    dealt = grams.repartition(F.col("gram").bitwiseAND(SHARDS - 1)).sortWithinPartitions(F.desc("n"))
+    for row in dealt.mapInArrow(fill, "shard long, words binary, least long").toLocalIterator():
         result.filter.words[row["shard"]] |= np.frombuffer(row["words"], np.uint64)
-    return result
+        least = max(least, row["least"])
+    return result, least
 
 
 def fit(docs: DataFrame) -> LanguageModel:
@@ -125,13 +140,17 @@ def fit(docs: DataFrame) -> LanguageModel:
     levels = count_levels(words)
     is_frequent = frequent(levels, FREQUENT_WORDS)
     top = words.where(is_frequent).orderBy("gram").toArrow()
+    rare, pairs = words.where(~is_frequent), add_up(map_slices(texts, _count_pairs, "gram long, n long"))
+    held, least = _fill(rare.union(pairs))
     share = docs.sparkSession.sparkContext.broadcast
     return LanguageModel(
         tokens=sum(row[2] for row in levels),
         distinct=sum(row[1] for row in levels),
-        counts=share(_fill(words, add_up(map_slices(texts, _count_pairs, "gram long, n long")))),
+        counts=share(held),
+        least=least,
         frequent=share((top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy())),
-        rare=words.where(~is_frequent),
+        rare=rare,
+        rare_pairs=pairs.where(F.col("n") < least).select(F.col("gram").alias("pair"), F.col("n").alias("n_pair")),
     )
 
 
@@ -146,39 +165,55 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     as the parts of one document. Other columns are ignored.
     """
     space = float(model.tokens + model.distinct + 1)
-    rounded, exact_counts = model.counts, model.frequent
+    held, least, exact_counts = model.counts, model.least, model.frequent
 
     def score(batch: pa.RecordBatch) -> dict:
-        """A row with the sums of each document and one for each of its words that isn't frequent."""
+        """A row with the sums of each document and one for each of its tokens that needs a count from a table."""
         tokens, pairs, first = _tokens(batch["text"])
         starts, rows = first[:-1], np.arange(batch.num_rows)
-        seen = rounded.value.counts(tokens)
-        before = np.concatenate([seen[:0], np.roll(seen, 1)])
-        before[starts] = seen[first[1:] - 1]  # every text follows an end
-        both = np.minimum(rounded.value.counts(pairs), before)
-        chance = (both + SMOOTHING * (seen + 1) / space) / (before + SMOOTHING)
         words, counts = exact_counts.value
         at = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
         exact = np.where(words[at] == tokens, counts[at], 0) if len(words) else np.zeros(len(tokens))
-        rare = np.flatnonzero(exact == 0)
-        owner = np.searchsorted(first, rare, side="right") - 1
-        total = lambda values: np.concatenate([np.add.reduceat(values, starts), np.zeros(len(rare))])
+        seen, rare = _rounded(np.maximum(exact, 1)), exact == 0
+        seen[rare] = held.value.counts(tokens[rare])
+        seen[rare & (seen < least)] = 0
+        before = np.concatenate([seen[:0], np.roll(seen, 1)])
+        before[starts] = seen[first[1:] - 1]  # every text follows an end
+        both = held.value.counts(pairs)
+        both = np.where(both < least, 0, np.minimum(both, np.minimum(before, seen)))  # no pair is more frequent than its words
+        # the words before are those of the text in another order, so each is divided by at its own place
+        chance = (both + SMOOTHING * (seen + 1) / space) / (seen + SMOOTHING)
+        unsure = (both == 0) & (least > 1)
+        later = np.flatnonzero(rare | unsure)
+        owner = np.searchsorted(first, later, side="right") - 1
+        total = lambda values: np.concatenate([np.add.reduceat(values, starts), np.zeros(len(later))])
+        # rows that look for no word, or no pair, get keys that none has, all different, so that the joins spread them
+        other = mix(pairs + np.arange(len(pairs), dtype=np.uint64))
+        keys = lambda wanted, found, free: np.concatenate([free[starts], np.where(wanted, found, free)[later]]).view(np.int64)
         return {
             "doc_id": batch["doc_id"].take(pa.array(np.concatenate([rows, owner]))),
             "n_tokens": total(np.ones(len(tokens))).astype(np.int64),
             "n_known": total((exact > 0).astype(float)).astype(np.int64),
             "known": total(np.log10(exact + 1)),
-            "score": total(np.log10(chance)),
-            # sums get keys that no word has, all different, so that the join spreads them
-            "gram": np.concatenate([mix(pairs[starts]) | _SIGN, tokens[rare]]).view(np.int64),
+            "score": total(np.where(unsure, 0, np.log10(chance))),
+            "gram": keys(rare, tokens, other | _SIGN),
+            "pair": keys(unsure, pairs, other & ~_SIGN),
+            "seen": np.concatenate([np.full(len(rows), -1.0), np.where(unsure, seen, -1)[later]]),
         }
 
     parts = map_slices(
         docs.selectExpr("doc_id", "CAST(text AS STRING) AS text"),
         score,
-        "doc_id long, n_tokens long, n_known long, known double, score double, gram long",
+        "doc_id long, n_tokens long, n_known long, known double, score double, gram long"
+        + (", pair long, seen double" if least > 1 else ""),
     )
     joined = parts.join(model.rare, "gram", "left")
+    if least > 1:
+        rounded = lambda n: F.coalesce(1.5 * F.pow(F.lit(2.0), F.floor(F.log2(n))) - 0.5, F.lit(0.0))
+        seen = F.when(F.col("seen") > 0, F.col("seen")).otherwise(rounded("n"))
+        chance = (rounded("n_pair") + SMOOTHING * (seen + 1) / space) / (seen + SMOOTHING)
+        found = F.when(F.col("seen") >= 0, F.log10(chance)).otherwise(F.col("score"))
+        joined = joined.join(model.rare_pairs, "pair", "left").withColumn("score", found)
     known = F.sum(F.col("known") + F.coalesce(F.log10(F.col("n") + 1), F.lit(0.0)))
     return joined.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),

@@ -40,6 +40,30 @@ def test_base_score_equals_brute_force(documents, texts, monkeypatch, frequent):
         assert rows[i]["base_score"] == pytest.approx(sum(math.log10((counts[t] + 1) / space) for t in own))
 
 
+@pytest.mark.parametrize("frequent", [1 << 20, 10])
+@pytest.mark.parametrize("bits", [1 << 24, 1 << 12])
+def test_score_counts_every_pair_at_any_filter_size(documents, texts, monkeypatch, frequent, bits):
+    monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(lm_scoring, "FILTER_BITS", bits)
+    train = texts[:200]
+    words = Counter(t for text in train for t in tokens(text))
+    pairs = Counter(p for text in train for p in zip([None, *tokens(text)], tokens(text)))
+    rounded = lambda n: 1.5 * 2 ** math.floor(math.log2(n)) - 0.5 if n else 0
+    space, weight = sum(words.values()) + len(words) + 1, lm_scoring.SMOOTHING
+
+    def chance(before, word):
+        alone = weight * (rounded(words[word]) + 1) / space
+        return (rounded(pairs[before, word]) + alone) / (rounded(words[before]) + weight)
+
+    model = lm_scoring.fit(documents(train))
+    assert (model.least > 1) == (bits < 1 << 24)
+    rows = {r["doc_id"]: r["score"] for r in lm_scoring.score_documents(documents(texts), model).collect()}
+    want = [sum(math.log10(chance(*p)) for p in zip([None, *tokens(text)], tokens(text))) for text in texts]
+    same = [rows[i] == pytest.approx(score) for i, score in enumerate(want)]
+    assert sum(same) > 0.95 * len(same)  # the filter takes a few unknown pairs for known ones
+    assert sum(rows.values()) == pytest.approx(sum(want), rel=0.01)
+
+
 def test_pairs_make_held_out_text_likelier(documents, texts, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FILTER_BITS", 1 << 22)
     model = lm_scoring.fit(documents(texts[:200]))
