@@ -1,6 +1,7 @@
 """Find credentials in documents, with a random forest to remove false alarms.
 
-Any long run of letters, digits and signs is a candidate. Its length, changes
+Any long run of letters, digits and signs is a candidate, and so is whatever is
+assigned to the name of a credential. Its length, changes
 between kinds of characters, the part of it that dictionary words cover,
 whether it lies in a path and the words before it are the features of a random
 forest, which is trained on findings that were labelled before.
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -28,6 +30,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 _KINDS = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")
 #: Words that often name a credential.
 NAMES = {"token", "secret", "password", "passwd", "pwd", "key", "apikey", "auth", "bearer", "credential", "credentials", "passwort", "clave"}
+_ASSIGN = re.compile("[=:]")
+#: What is assigned, up to the closing quote or, without quotes, to the next white space.
+_VALUE = re.compile(r"""\s*(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']\S*))""")
+#: The name of a credential at the end of a text, as a word of its own or the last part of one like dbPassword.
+_NAMED = re.compile(rf"""(?:(?<![^\W\d_])|(?<=[a-z])(?=[A-Z]))(?i:{"|".join(sorted(NAMES))})["']?\s*$""")
 #: Characters before a candidate that are read for names, and names looked at.
 BEFORE = 40
 #: Frequent words of the documents that make up the dictionary, and their lengths.
@@ -72,6 +79,21 @@ def _covered(value: str, finder: ahocorasick.Automaton) -> float:
     return covered / len(value)
 
 
+def _spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every candidate."""
+    done = at = 0
+    while sign := _ASSIGN.search(text, at):
+        at = sign.end()
+        if not _NAMED.search(text[max(0, at - 1 - BEFORE) : at - 1]) or not (hit := _VALUE.match(text, at)):
+            continue
+        start, end = hit.span(hit.lastindex)
+        yield from (run.span() for run in _CANDIDATE.finditer(text, done, start))
+        yield start, end
+        # a value of several words can hold further candidates
+        done = at = start if any(map(str.isspace, hit[hit.lastindex])) else end
+    yield from (run.span() for run in _CANDIDATE.finditer(text, done))
+
+
 def _features(text: str, start: int, value: str, finder: ahocorasick.Automaton) -> list[float]:
     before = text[max(0, start - BEFORE) : start]
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
@@ -98,8 +120,8 @@ def find_candidates(docs: DataFrame, dictionary: tuple[str, ...]) -> DataFrame:
     def find(batch: pa.RecordBatch) -> dict:
         finder, found = _finder(shared.value), []
         for row, text in enumerate(batch["text"].to_pylist()):
-            for hit in _CANDIDATE.finditer(text or ""):
-                start, value = hit.start(), hit[0]
+            for start, end in _spans(text or ""):
+                value = text[start:end]
                 found.append((row, start, value, text[max(0, start - BEFORE) : start], _features(text, start, value, finder)))
         rows, starts, values, before, features = zip(*found) if found else [()] * 5
         ids = batch["doc_id"].take(pa.array(rows, pa.int64()))

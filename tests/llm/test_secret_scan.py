@@ -44,3 +44,21 @@ def test_odd_rows(documents):
     assert secret_scan.fit(candidates.withColumn("label", F.lit(0))) is None
     assert secret_scan.accept(candidates, None).count() == 1
     assert secret_scan.find_candidates(docs.limit(0), ()).count() == 0
+
+
+@pytest.mark.parametrize(
+    "text, values",
+    [
+        ("password: S3!x@q# and", ["S3!x@q#"]),
+        ('{"dbPassword": "two words", "n": 1}', ["two words"]),
+        ("clave='a$b' PWD=x%y", ["a$b", "x%y"]),
+        ("monkey: banana, time = now", []),
+        (f'pwd = "{"ab12" * 5} and more"', [f"{'ab12' * 5} and more", "ab12" * 5]),
+        (f"/srv/data/files/token={'ab12' * 5}", ["/srv/data/files/token=", "ab12" * 5]),
+        ("token = ", []),
+    ],
+)
+def test_assigned_values_are_candidates_whole(documents, text, values):
+    rows = secret_scan.find_candidates(documents([text]), ()).orderBy("start").collect()
+    assert sorted(r["value"] for r in rows) == sorted(values)
+    assert all(text[r["start"] :].startswith(r["value"]) for r in rows)
