@@ -6,7 +6,7 @@ import pytest
 
 from chatlens.plans import analytics_sql, reports, reports_sql
 from chatlens.sources import exports_sql
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 
 CASES = {
     "export_records": exports_sql.EXPORT_RECORDS_SQL,

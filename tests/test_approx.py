@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.columns import tokens
 from chatlens.operators import activity
 from chatlens.plans import reports, tables
-from conftest import data_dir
+from table_checks import data_dir
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from chatlens.__main__ import main
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def test_busiest_days_csv_with_week_year(spark, scratch_dir):

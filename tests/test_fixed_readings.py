@@ -18,7 +18,7 @@ from chatlens.sinks.writers import write_csv, write_text
 from chatlens.sources import export_texts, exports
 from chatlens.sources.feed import MESSAGE_FEED_SCHEMA
 from chatlens.streaming import feed
-from conftest import data_dir
+from table_checks import data_dir
 
 AT = dt.datetime(2016, 3, 27, 2, 30)
 

@@ -11,7 +11,7 @@ import pytest
 from chatlens.operators import membership, pseudonyms, search
 from chatlens.plans import analytics_sql, maintenance, report_suite, reports, reports_sql, tables
 from chatlens.sources import exports
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 
 ALIASES = "alias string, canonical string"
 

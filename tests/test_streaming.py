@@ -18,7 +18,7 @@ from chatlens.plans import tables
 from chatlens.sources.feed import MESSAGE_FEED_SCHEMA
 from chatlens.streaming import feed as jobs
 from chatlens.streaming import feed_sql
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 
 CHUNKS = 4
 
