@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatlens.llm import (
     byte_bpe,
     decontamination,
+    license_scan,
     line_dedup,
     lm_scoring,
     near_dedup,
@@ -89,3 +90,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def license_scan_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names or quotes, and where."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.col("n_names").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.concat_ws(",", "name_labels").alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
+        "score",
+    )
