@@ -15,6 +15,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 #: Texts of one Arrow batch are worked on in slices of about this many bytes.
 SLICE_BYTES = 2 << 20
+#: Rows that ``map_rows`` turns into Python objects at once.
+ROWS_AT_ONCE = 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,6 +49,19 @@ def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema
     return df.mapInArrow(run, schema)
 
 
+def map_rows(df: DataFrame, function: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Apply ``function`` to each row as a dictionary; it gives any number of rows with the columns of ``schema``."""
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, ROWS_AT_ONCE):
+                piece = batch.slice(row, ROWS_AT_ONCE).to_pylist()
+                yield pa.RecordBatch.from_pylist([new for own in piece for new in function(own)], schema=target)
+
+    return df.mapInArrow(run, schema)
+
+
 def filter_slices(df: DataFrame, keep: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
     """The rows of ``df``, with all columns, for which ``keep`` gives true."""
 
@@ -128,3 +143,10 @@ def frequent(levels: list[tuple[int, int, int]], most: int) -> Column:
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text leaves ``fold`` when divided by ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def ascii_lower(text: Column) -> Column:
+    """A-Z as small letters; all other characters stay as they are."""
+    plain = ~text.rlike(r"[^\x00-\x7Fß-ÿ]")  # here lower() changes nothing else, and is faster
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
