@@ -12,6 +12,8 @@ one extra boundary row, so every row is sorted once and never joined.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,7 @@ def with_running_max(
     value: str,
     bucket: Column,
     out: str,
+    total: Callable[[str], Column] = F.max,
 ) -> DataFrame:
     """Add ``out``: the largest non-null ``value`` over all rows up to and
     including the current one, in ascending ``order`` within ``keys``.
@@ -89,12 +92,13 @@ def with_running_max(
     Computed per ``(keys, bucket)`` window; the largest value of all earlier
     buckets comes from a per-bucket summary and enters each bucket as a
     boundary row, like ``with_previous``. ``bucket`` must never decrease
-    along ``order``.
+    along ``order``. Another ``total`` that can be taken of its own results,
+    such as ``F.sum``, gives that instead of the largest value.
     """
     b = df.withColumn("_bucket", bucket)
-    summary = b.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
+    summary = b.groupBy(*keys, "_bucket").agg(total(value).alias("_btotal"))
     per_key = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = summary.select(*keys, "_bucket", F.max("_bmax").over(per_key).alias("_before")).filter(
+    before = summary.select(*keys, "_bucket", total("_btotal").over(per_key).alias("_before")).filter(
         F.col("_before").isNotNull()
     )
     rows = _with_boundary_rows(b, keys, before, {value: "_before"})
@@ -103,7 +107,7 @@ def with_running_max(
         .orderBy("_side", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    result = rows.select(*df.columns, F.max(value).over(inner).alias(out), "_side")
+    result = rows.select(*df.columns, total(value).over(inner).alias(out), "_side")
     return result.filter(F.col("_side") == 1).drop("_side")
 
 

@@ -186,7 +186,7 @@ SELECT sender, row_number() OVER (PARTITION BY sender ORDER BY score DESC, word)
 FROM scored QUALIFY rank <= 10
 """
 
-GROUP_MEMBERSHIP_PERIODS_SQL = MESSAGES_CTE + r"""
+_PERIODS = r"""
 , notices AS (
     SELECT chat_id, ts::TIMESTAMP AS ts,
            regexp_replace(split_part(record, chr(10), 1), '^[0-9.]+, [0-9:]+: ', '') AS notice
@@ -207,9 +207,53 @@ stays AS (
     SELECT *, coalesce(sum(leaves::INT) OVER (PARTITION BY chat_id, member ORDER BY ts, leaves
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stay
     FROM events
+),
+periods AS (
+    SELECT chat_id, member, min(ts) FILTER (NOT leaves) AS joined_at, max(ts) FILTER (leaves) AS left_at
+    FROM stays GROUP BY chat_id, member, stay
+)
+"""
+
+GROUP_MEMBERSHIP_PERIODS_SQL = MESSAGES_CTE + _PERIODS + "SELECT * FROM periods"
+
+# Periods, and a stay without begin and end for writers who have none.
+_STAYS = _PERIODS + """
+, present AS (
+    SELECT chat_id, member, coalesce(joined_at, TIMESTAMP '0001-01-01') AS joined_at,
+           coalesce(left_at, TIMESTAMP '9999-01-01') AS left_at FROM periods
+    UNION ALL
+    SELECT DISTINCT chat_id, sender, TIMESTAMP '0001-01-01', TIMESTAMP '9999-01-01' FROM messages
+    WHERE (chat_id, sender) NOT IN (SELECT (chat_id, member) FROM periods)
 )
-SELECT chat_id, member, min(ts) FILTER (NOT leaves) AS joined_at, max(ts) FILTER (leaves) AS left_at
-FROM stays GROUP BY chat_id, member, stay
+"""
+
+CONVERSATION_AUDIENCE_SQL = HISTORY_CTE + _STAYS + """
+, numbered AS (
+    SELECT *, sum(CASE WHEN prev_ts IS NULL OR epoch(ts) - epoch(prev_ts) > 3600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY chat_id ORDER BY ts, sender, body, copy ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM ordered
+),
+sessions AS (
+    SELECT chat_id, session_no, min(ts) AS session_start, max(ts) AS session_end FROM numbered GROUP BY 1, 2
+),
+listed AS (
+    SELECT s.chat_id, s.session_start, p.member, 0 AS n FROM sessions s JOIN present p
+    ON p.chat_id = s.chat_id AND p.joined_at <= s.session_end AND p.left_at >= s.session_start
+    UNION ALL
+    SELECT s.chat_id, s.session_start, n.sender, 1 FROM sessions s JOIN numbered n USING (chat_id, session_no)
+)
+SELECT chat_id, session_start, member, sum(n)::BIGINT AS n_messages FROM listed GROUP BY 1, 2, 3
+"""
+
+GROUP_SIZE_AT_MESSAGE_SQL = MESSAGES_CTE + _STAYS + """
+, moments AS (SELECT DISTINCT chat_id, ts::TIMESTAMP AS ts, sender FROM messages),
+people AS (
+    SELECT m.*, p.member FROM moments m JOIN present p
+    ON p.chat_id = m.chat_id AND m.ts BETWEEN p.joined_at AND p.left_at
+    UNION SELECT *, sender FROM moments
+),
+sizes AS (SELECT chat_id, ts, sender, count(DISTINCT member) AS n_members FROM people GROUP BY 1, 2, 3)
+SELECT file_id, line_no, m.chat_id, m.ts, n_members FROM messages m JOIN sizes s USING (chat_id, ts, sender)
 """
 
 WEEKDAY_HOUR_HEATMAP_SQL = MESSAGES_CTE + """

@@ -275,6 +275,24 @@ def group_membership_periods(spark: SparkSession, folder: str) -> DataFrame:
     return membership.membership_periods(membership.membership_events(parsed, tables.sender_aliases(spark, folder)))
 
 
+def _messages_and_stays(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    stored = tables.ingested(spark, folder)
+    events = membership.membership_events(tables.notices(spark, stored), tables.sender_aliases(spark, folder))
+    messages = tables.messages(spark, stored)
+    return messages, membership.member_stays(membership.membership_periods(events), messages)
+
+
+def conversation_audience(spark: SparkSession, folder: str, gap: int = 3600) -> DataFrame:
+    """Who was in the group during each conversation, silent readers included."""
+    messages, stays = _messages_and_stays(spark, folder)
+    return membership.conversation_audience(conversation.dedupe_overlapping_exports(messages), stays, gap)
+
+
+def group_size_at_message(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people were in the group when each message was sent."""
+    return membership.group_size_at_message(*_messages_and_stays(spark, folder))
+
+
 def conversation_search(spark: SparkSession, folder: str, text: str = DEFAULT_SEARCH, k: int = 20) -> DataFrame:
     """Index all conversations, then list those that best match the words of ``text``."""
     index = run_folder(spark, "word_index")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.sources import exports
 from chatlens.sources.feed import read_message_feed
-from chatlens.sources.storage import path_exists
+from chatlens.sources.storage import path_exists, run_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -53,3 +53,21 @@ def messages(
 def raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted messages with senders as written, before alias resolution."""
     return exports.raw_messages(export_lines(spark, folder))
+
+
+def ingested(spark: SparkSession, folder: str) -> str:
+    """A folder with ``messages`` and ``rejects`` of the exports: this one if both are stored here, else a new one.
+
+    Jobs that need both, or read messages several times, parse the exports only once this way.
+    """
+    if all(path_exists(spark, os.path.join(folder, name)) for name in ("messages", "rejects")):
+        return folder
+    work = run_folder(spark, "ingested")
+    exports.write_ingest(export_lines(spark, folder), sender_aliases(spark, folder), work)
+    return work
+
+
+def notices(spark: SparkSession, ingested_folder: str) -> DataFrame:
+    """The stored rejects, parsed again: records with ts and reason, system notices among them."""
+    stored = spark.read.schema(exports.REJECTS_SCHEMA).parquet(os.path.join(ingested_folder, "rejects"))
+    return exports.parse_records(stored.drop("reason"))
