@@ -76,3 +76,21 @@ FEED_WORD_COUNTS_STREAM_SQL = DEDUPED_FEED_CTE + """
 )
 SELECT word, count(*)::BIGINT AS n_uses FROM words GROUP BY word
 """
+
+UNANSWERED_MESSAGES_STREAM_SQL = DEDUPED_FEED_CTE + """
+, known AS (SELECT * FROM feed WHERE sender IS NOT NULL)
+SELECT event_id, chat_id, sender, sent_at, received_at + INTERVAL 1800 SECOND AS due
+FROM known m
+WHERE kind = 'text' AND received_at + INTERVAL 1800 SECOND <= (SELECT max(received_at) FROM message_feed)
+  AND NOT EXISTS (
+    SELECT 1 FROM known a WHERE a.chat_id = m.chat_id AND a.sender <> m.sender AND a.sent_at >= m.sent_at
+    AND a.received_at BETWEEN m.received_at AND m.received_at + INTERVAL 1800 SECOND
+)
+"""
+
+FEED_REPLY_JOIN_STREAM_SQL = DEDUPED_FEED_CTE + """
+SELECT r.event_id, r.reply_to, r.chat_id, r.sender, o.sender AS original_sender,
+       date_diff('second', o.sent_at, r.sent_at)::BIGINT AS delay_seconds
+FROM feed r JOIN feed o ON o.event_id = r.reply_to
+WHERE r.received_at BETWEEN o.received_at - INTERVAL 1 DAY AND o.received_at + INTERVAL 1 DAY
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chatlens.plans import tables
 from chatlens.sources.feed import MESSAGE_FEED_SCHEMA
 from chatlens.streaming import feed as jobs
-from chatlens.streaming import feed_sql
+from chatlens.streaming import feed_sql, unanswered
 from table_checks import assert_same, data_dir, duck
 
 CHUNKS = 4
@@ -32,9 +32,15 @@ CASES = {
     "feed_upsert_messages": feed_sql.FEED_UPSERT_MESSAGES_SQL,
     "feed_word_counts_stream": feed_sql.FEED_WORD_COUNTS_STREAM_SQL,
     "feed_sender_kind_counts_stream": feed_sql.FEED_SENDER_KIND_COUNTS_STREAM_SQL,
+    "feed_reply_join_stream": feed_sql.FEED_REPLY_JOIN_STREAM_SQL,
+    "unanswered_messages_stream": feed_sql.UNANSWERED_MESSAGES_STREAM_SQL,
 }
 
 
+def job_named(name):
+    return getattr(unanswered, name, None) or getattr(jobs, name)
+
+
 def arrival_chunk(feed, chunks):
     """Chunk number 0..chunks-1 of each row by received_at, cutting the time
     range into equal parts, so earlier arrivals fall in earlier chunks and
@@ -65,12 +71,20 @@ def test_stream_matches_sql(spark, scratch_dir, dataset, name):
     drop = os.path.join(scratch_dir, "arrivals")
     for chunk in arrival_chunks(spark, folder):
         chunk.write.mode("append").parquet(drop)
-    result = getattr(jobs, name)(stream_of(spark, drop), os.path.join(scratch_dir, "job"))
+    result = job_named(name)(stream_of(spark, drop), os.path.join(scratch_dir, "job"))
     assert_same(result, duck(folder), CASES[name])
 
 
 @pytest.mark.parametrize(
-    "name", ["feed_dedup_stream", "feed_sender_sessions_stream", "feed_reply_latency_stream", "feed_word_counts_stream"]
+    "name",
+    [
+        "feed_dedup_stream",
+        "feed_sender_sessions_stream",
+        "feed_reply_latency_stream",
+        "feed_word_counts_stream",
+        "feed_reply_join_stream",
+        "unanswered_messages_stream",
+    ],
 )
 def test_restart_from_checkpoint(spark, scratch_dir, name):
     folder = data_dir("odd")
@@ -79,11 +93,11 @@ def test_restart_from_checkpoint(spark, scratch_dir, name):
     chunks = arrival_chunks(spark, folder)
     for chunk in chunks[:2]:
         chunk.write.mode("append").parquet(drop)
-    getattr(jobs, name)(stream_of(spark, drop), work)
+    job_named(name)(stream_of(spark, drop), work)
     for chunk in chunks[2:]:
         chunk.write.mode("append").parquet(drop)
     # The second start resumes from the same checkpoint and sees only new files.
-    result = getattr(jobs, name)(stream_of(spark, drop), work)
+    result = job_named(name)(stream_of(spark, drop), work)
     assert_same(result, duck(folder), CASES[name])
 
 
@@ -147,3 +161,24 @@ def test_sessions_go_on_over_midnight(spark):
     sessions = jobs.across_days(jobs.sender_sessions(spark.createDataFrame(rows, MESSAGE_FEED_SCHEMA)))
     found = sessions.orderBy("session_start").select("session_start", "session_end", "n_messages").collect()
     assert list(map(tuple, found)) == [(sent[0], sent[3], 5), (sent[4], sent[4], 1), (sent[5], sent[5], 1)]
+
+
+def test_answers_at_the_limits(spark, scratch_dir):
+    """Two batches; messages of one second may be split between them. All names are made up."""
+    at = lambda seconds: dt.datetime(2020, 1, 1, 5, 50) + dt.timedelta(seconds=seconds)
+    arrivals = [
+        (1, "Ann", 0, 0),
+        (2, "Ann", 5, 5),
+        (3, "Bo", 1800, 1800),  # just in time for 1, and for 2
+        (4, "Ann", 1801, 1800),  # sent after 3 and received in the same second: answers it
+        (5, "Bo", 1790, 1810),  # sent before 4: no answer to it
+        (6, None, 1900, 1900),
+        (7, "Bo", 3601, 3601),  # too late for 4
+        (8, "Ann", 9000, 9000),
+    ]
+    rows = [(i, "c", sender, at(sent), at(received), "text", "", None) for i, sender, sent, received in arrivals]
+    drop = os.path.join(scratch_dir, "arrivals")
+    for part in (rows[:3], rows[3:]):
+        spark.createDataFrame(part, MESSAGE_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(drop)
+        found = unanswered.unanswered_messages_stream(stream_of(spark, drop), os.path.join(scratch_dir, "job"))
+    assert {(row["event_id"], row["due"]) for row in found.collect()} == {(4, at(3600)), (5, at(3610)), (7, at(5401))}
