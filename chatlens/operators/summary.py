@@ -271,3 +271,45 @@ def chat_volume_forecast(messages: DataFrame) -> DataFrame:
         "slope",
         (intercept + F.col("slope") * F.col("m")).alias("forecast"),
     )
+
+
+def rolling_active_senders(messages: DataFrame, days: int = 7) -> DataFrame:
+    """chat_id, day, n_senders: distinct senders of a chat on each of its dates and the ``days`` - 1 dates before.
+
+    A sender counts from a date on which they write until their next one, or
+    until ``days`` dates have passed. These spans never overlap, so adding up
+    where they begin and end gives exact numbers, at a cost that doesn't grow with ``days``.
+    """
+    active = messages.select("chat_id", "sender", F.col("ts").cast("date").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("chat_id", "sender").orderBy("day"))
+    until = F.least(F.date_add("day", days), following)  # null, for the last date, doesn't count
+    comes = F.struct("day", F.lit(1).alias("change"), F.lit(1).alias("written"))
+    goes = F.struct(F.col("until").alias("day"), F.lit(-1).alias("change"), F.lit(0).alias("written"))
+    changes = active.withColumn("until", until).select("chat_id", F.inline(F.array(comes, goes)))
+    daily = changes.groupBy("chat_id", "day").agg(F.sum("change").alias("change"), F.max("written").alias("written"))
+    so_far = Window.partitionBy("chat_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("n_senders", F.sum("change").over(so_far)).where("written = 1").select("chat_id", "day", "n_senders")
+
+
+def message_rank_overall(messages: DataFrame) -> DataFrame:
+    """file_id, line_no, n_chars, rank, percentile of each TEXT message by length among those of all chats, exact.
+
+    Messages are counted by length, and lengths by binary prefix. The messages
+    longer than one of n characters are those with a larger prefix that first
+    differs from n in one of its zero bits; so every rank is the sum of a few
+    counts, and nothing is ever sorted or numbered in one place.
+    """
+    text = messages.where("msg_type = 'TEXT'").select("file_id", "line_no", F.char_length("body").cast("long").alias("n_chars"))
+    lengths = text.groupBy("n_chars").agg(F.count(F.lit(1)).alias("n"))
+    bits = lengths.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(31))))
+    prefix = F.expr("shiftright(n_chars, bit)")
+    counts = bits.groupBy("bit", prefix.alias("prefix")).agg(F.sum("n").alias("held"))
+    beside = bits.select("n_chars", "n", "bit", prefix.bitwiseXOR(F.lit(1)).alias("prefix"), (prefix % 2 == 0).alias("longer"))
+    ranks = beside.join(counts, ["bit", "prefix"], "left").groupBy("n_chars", "n").agg(
+        F.coalesce(F.sum(F.when(F.col("longer"), F.col("held"))), F.lit(0)).alias("n_longer"),
+        F.coalesce(F.sum(F.when(~F.col("longer"), F.col("held"))), F.lit(0)).alias("n_shorter"),
+    )
+    share = 100 * F.col("n_shorter") / (F.col("n") + F.col("n_longer") + F.col("n_shorter"))
+    return text.join(ranks, "n_chars").select(
+        "file_id", "line_no", "n_chars", (F.col("n_longer") + 1).alias("rank"), share.alias("percentile")
+    )

@@ -338,6 +338,19 @@ WHERE regexp_full_match(replace(replace(replace(raw_sender, chr(8234), ''), chr(
 GROUP BY raw_sender
 """
 
+ROLLING_ACTIVE_SENDERS_SQL = MESSAGES_CTE + """
+, active AS (SELECT DISTINCT chat_id, sender, ts::DATE AS day FROM messages)
+SELECT d.chat_id, d.day, count(DISTINCT a.sender)::BIGINT AS n_senders
+FROM (SELECT DISTINCT chat_id, day FROM active) d
+JOIN active a ON a.chat_id = d.chat_id AND a.day BETWEEN d.day - 6 AND d.day GROUP BY 1, 2
+"""
+
+MESSAGE_RANK_OVERALL_SQL = MESSAGES_CTE + """
+, text AS (SELECT file_id, line_no, length(body)::BIGINT AS n_chars FROM messages WHERE msg_type = 'TEXT')
+SELECT *, rank() OVER (ORDER BY n_chars DESC) AS rank,
+       100.0::DOUBLE * (rank() OVER (ORDER BY n_chars) - 1) / count(*) OVER () AS percentile FROM text
+"""
+
 CROSS_CHAT_SENDERS_SQL = MESSAGES_CTE + """
 SELECT sender, count(DISTINCT chat_id)::BIGINT AS n_chats, list_sort(list(DISTINCT chat_id)) AS chats
 FROM messages GROUP BY sender HAVING count(DISTINCT chat_id) >= 2

@@ -23,6 +23,7 @@ from chatlens.operators import (
     matching,
     membership,
     models,
+    names,
     pseudonyms,
     search,
     summary,
@@ -293,6 +294,21 @@ def group_size_at_message(spark: SparkSession, folder: str) -> DataFrame:
     return membership.group_size_at_message(*_messages_and_stays(spark, folder))
 
 
+def similar_sender_names(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    """Sender names that are likely spellings of one person, as candidates for the alias table."""
+    return names.similar_sender_names(tables.messages(spark, folder), max_distance)
+
+
+def rolling_active_senders(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """How many different people took part in each chat over any seven days."""
+    return summary.rolling_active_senders(tables.messages(spark, folder), days)
+
+
+def message_rank_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text message ranked by length among the messages of all chats."""
+    return summary.message_rank_overall(tables.messages(spark, tables.ingested(spark, folder)))
+
+
 def conversation_search(spark: SparkSession, folder: str, text: str = DEFAULT_SEARCH, k: int = 20) -> DataFrame:
     """Index all conversations, then list those that best match the words of ``text``."""
     index = run_folder(spark, "word_index")
