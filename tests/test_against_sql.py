@@ -57,6 +57,10 @@ CASES = {
     "sender_vocabulary": analytics_sql.SENDER_VOCABULARY_SQL,
     "monthly_active_senders": analytics_sql.MONTHLY_ACTIVE_SENDERS_SQL,
     "chat_volume_forecast": analytics_sql.CHAT_VOLUME_FORECAST_SQL,
+    "conversation_audience": analytics_sql.CONVERSATION_AUDIENCE_SQL,
+    "group_size_at_message": analytics_sql.GROUP_SIZE_AT_MESSAGE_SQL,
+    "rolling_active_senders": analytics_sql.ROLLING_ACTIVE_SENDERS_SQL,
+    "message_rank_overall": analytics_sql.MESSAGE_RANK_OVERALL_SQL,
     "alias_closure": analytics_sql.ALIAS_CLOSURE_SQL,
     "sender_counts_transitive_aliases": analytics_sql.SENDER_COUNTS_TRANSITIVE_ALIASES_SQL,
     "chat_sender_components": analytics_sql.CHAT_SENDER_COMPONENTS_SQL,
