@@ -33,7 +33,7 @@ from chatlens.operators.quality import ingest_quality_by_file as quality_by_file
 from chatlens.plans import tables
 from chatlens.sources import exports
 from chatlens.sources.feed import dedupe_feed
-from chatlens.sources.storage import run_folder
+from chatlens.sources.storage import run_folder, stored
 
 DEFAULT_DAYS = 1826
 DEFAULT_PATTERN = "der|die|qu.*"
@@ -45,6 +45,11 @@ DEFAULT_SECRET = "demo"
 # Ingest ---------------------------------------------------------------------
 
 
+def _stored_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages without their texts, parsed once for jobs that read them several times."""
+    return stored(tables.messages(spark, folder).drop("body"), "messages")
+
+
 def export_records(spark: SparkSession, folder: str, block_lines: int = exports.DEFAULT_BLOCK_LINES) -> DataFrame:
     return exports.assemble_records(tables.export_lines(spark, folder), block_lines)
 
@@ -145,7 +150,7 @@ def daily_average_by_sender_report(spark: SparkSession, folder: str, days: int =
 
 
 def message_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.message_gaps(tables.messages(spark, folder))
+    return activity.message_gaps(_stored_messages(spark, folder))
 
 
 # Further reports --------------------------------------------------------------
@@ -180,7 +185,7 @@ def approx_vocabulary_size_by_chat(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_gap_quantiles(activity.message_gaps(tables.messages(spark, folder)))
+    return approx.approx_gap_quantiles(activity.message_gaps(_stored_messages(spark, folder)))
 
 
 def approx_top_words(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
@@ -196,7 +201,8 @@ def dedupe_overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return conversation.dedupe_overlapping_exports(tables.messages(spark, folder))
+    """The de-duplicated history, stored, as the jobs that look at neighbouring messages read it several times."""
+    return stored(conversation.dedupe_overlapping_exports(tables.messages(spark, folder)), "history")
 
 
 def conversation_sessions(spark: SparkSession, folder: str, gap: int = 3600) -> DataFrame:

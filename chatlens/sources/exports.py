@@ -10,10 +10,10 @@ so records are assembled without ever putting a whole file into one task:
 2. Lines are folded into record fragments per ``(file_id, block, header)``;
    this reuses the partitioning of step 1, so no further shuffle of text.
 3. A tiny table with one row per block carries the last header of earlier
-   blocks forward; it tells which fragments continue a record of an earlier
-   block or are continued in the next one.
-4. Only those few fragments (at most two per block) are shuffled again and
-   concatenated; all other fragments already are whole records.
+   blocks forward; it tells which lines belong to a record that crosses the
+   edge of a block.
+4. Only those few lines are shuffled again and put together; all other
+   fragments already are whole records.
 
 The result does not depend on block size, partitioning or file order.
 """
@@ -142,18 +142,20 @@ def assemble_records(
     )
 
     # One row per block from plain aggregates of its lines (combined map-side,
-    # no sort): its last header, and whether it opens inside a record (its
-    # first line comes before its first header).
+    # no sort): its first and last header, the last one before it, and whether
+    # the next block opens inside a record (its first line is no header).
     per_file = Window.partitionBy("file_id").orderBy("block")
     blocks = (
         cleaned.groupBy("file_id", "block")
         .agg(
+            F.min("hdr").alias("first_hdr"),
             F.max("hdr").alias("last_hdr"),
             F.coalesce(F.min("line_no") < F.min("hdr"), F.lit(True)).alias("lead_cont"),
         )
         .select(
             "file_id",
             "block",
+            "first_hdr",
             "last_hdr",
             F.max("last_hdr")
             .over(per_file.rowsBetween(Window.unboundedPreceding, -1))
@@ -162,40 +164,27 @@ def assemble_records(
         )
     )
 
-    located = frags.join(blocks, ["file_id", "block"]).select(
-        "file_id",
-        "block",
-        "chat_id",
-        "n_lines",
-        "text",
-        F.coalesce(F.col("local_key"), F.col("carry"), F.lit(0).cast("long")).alias("rec_key"),
-        (
-            F.col("local_key").isNull()
-            | ((F.col("local_key") == F.col("last_hdr")) & F.col("next_cont"))
-        ).alias("partial"),
-    )
-
-    whole = located.filter(~F.col("partial")).select(
-        "file_id",
-        F.col("rec_key").alias("line_no"),
-        "chat_id",
-        F.col("text").alias("record"),
-        F.col("n_lines").cast("long").alias("n_lines"),
+    goes_on = (F.col("local_key") == F.col("last_hdr")) & F.col("next_cont")
+    whole = (
+        frags.where("local_key is not null")
+        .join(blocks.select("file_id", "block", "last_hdr", "next_cont"), ["file_id", "block"])
+        .where(~goes_on)
+        .select("file_id", F.col("local_key").alias("line_no"), "chat_id", F.col("text").alias("record"), "n_lines")
     )
+    # Records that cross a block's edge are put together from their lines, which
+    # are picked with the table of blocks: the bulk of the text is sorted and
+    # folded once, above. The table is small in each partition, so it is hashed.
+    leads = F.col("first_hdr").isNull() | (F.col("line_no") < F.col("first_hdr"))
+    trails = F.col("next_cont") & ((F.col("hdr") == F.col("last_hdr")) | (F.col("line_no") > F.col("last_hdr")))
     stitched = (
-        located.filter(F.col("partial"))
-        .groupBy("file_id", "rec_key", "chat_id")
+        cleaned.join(blocks.hint("shuffle_hash"), ["file_id", "block"])
+        .where(leads | trails)
+        .groupBy("file_id", F.when(leads, F.coalesce("carry", F.lit(0))).otherwise(F.col("last_hdr")).alias("line_no"), "chat_id")
         .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sort_array(F.collect_list(F.struct("block", "text"))).alias("parts"),
-        )
-        .select(
-            "file_id",
-            F.col("rec_key").alias("line_no"),
-            "chat_id",
-            _join_texts(F.col("parts")).alias("record"),
-            F.col("n_lines").cast("long").alias("n_lines"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sort_array(F.collect_list(F.struct(F.col("line_no").alias("at"), "text"))).alias("parts"),
         )
+        .select("file_id", "line_no", "chat_id", _join_texts(F.col("parts")).alias("record"), "n_lines")
     )
     records = whole.unionByName(stitched)
     # Text before the first header is kept only when some line is non-blank.

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -31,6 +31,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "runs", f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to a fresh folder and read back: for jobs that read a costly result several times."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on any storage that Spark reads."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
