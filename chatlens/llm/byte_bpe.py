@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -21,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chatlens.llm.frames import map_slices
 
@@ -130,17 +132,36 @@ def _over_texts(docs: DataFrame, vocabulary: tuple[bytes, ...], columns, schema:
 
 
 def encode_documents(docs: DataFrame, vocabulary: tuple[bytes, ...]) -> DataFrame:
-    """doc_id, ids: the token ids of each whole text, one row per input row.
+    """doc_id, ids, text: the token ids of each whole text and what they decode to, one row per input row.
 
-    A null or empty text has no ids. Other columns are ignored.
+    A null or empty text has no ids and comes back empty. Other columns are ignored.
     """
 
-    def columns(_: ByteBpe, encoded: list[np.ndarray]) -> dict:
+    def columns(bpe: ByteBpe, encoded: list[np.ndarray]) -> dict:
         ends = np.cumsum([0, *map(len, encoded)])
         ids = np.concatenate([np.zeros(0, "<u4"), *encoded]).astype(np.int32)
-        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))}
+        texts = [bpe.decode(own).decode() for own in encoded]
+        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), "text": texts}
+
+    return _over_texts(docs, vocabulary, columns, "doc_id long, ids array<int>, text string")
+
+
+def decode_documents(encoded: DataFrame, vocabulary: tuple[bytes, ...]) -> DataFrame:
+    """``encoded`` with ``text``, what its column ``ids`` decodes to.
+
+    No ids, or null, give an empty text. Bytes that are no UTF-8, as in ids cut
+    off inside a character, become replacement characters. An id outside the
+    vocabulary is an error. A column ``text`` that is there already is replaced.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [b"".join(map(shared.value.__getitem__, ids or ())).decode(errors="replace") for ids in batch["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return _over_texts(docs, vocabulary, columns, "doc_id long, ids array<int>")
+    rest = encoded.drop("text")
+    return rest.mapInArrow(decode, StructType([*rest.schema, StructField("text", StringType())]))
 
 
 def round_trip(docs: DataFrame, vocabulary: tuple[bytes, ...]) -> DataFrame:

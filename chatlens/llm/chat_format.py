@@ -39,9 +39,23 @@ def text_content(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), *empty).cast(PART_TYPE))
 
 
-def _part(part: Column) -> Column:
-    media = part["kind"].isin(*MEDIA)
-    return F.when(media, F.concat(F.lit("<"), part["kind"], F.lit(">"))).otherwise(escape(part["text"]))
+def _is_media(part: Column) -> Column:
+    return F.coalesce(part["kind"].isin(*MEDIA), F.lit(False))
+
+
+def _content_text(content: Column) -> Column:
+    """The text of a turn. Neighbouring text parts are joined first, as a control string may lie across them."""
+
+    def add(done: Column, part: Column) -> Column:
+        placeholder = F.concat(done["closed"], escape(done["open"]), F.lit("<"), part["kind"], F.lit(">"))
+        closed = F.when(_is_media(part), placeholder).otherwise(done["closed"])
+        still_open = F.when(_is_media(part), "").otherwise(F.concat(done["open"], F.coalesce(part["text"], F.lit(""))))
+        return F.struct(closed.alias("closed"), still_open.alias("open"))
+
+    nothing = F.struct(F.lit("").alias("closed"), F.lit("").alias("open"))
+    several = F.aggregate(content, nothing, add, lambda done: F.concat(done["closed"], escape(done["open"])))
+    one_text = (F.size(content) == 1) & ~_is_media(content[0])
+    return F.when(one_text, F.coalesce(escape(content[0]["text"]), F.lit(""))).otherwise(several)
 
 
 def _tokens(part: Column) -> Column:
@@ -76,8 +90,8 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
         "conv_id",
         "turn",
         "role",
-        F.concat_ws("", F.transform("content", _part)).alias("text"),
-        F.transform(F.filter("content", lambda p: p["kind"].isin(*MEDIA)), _attachment).alias("attachments"),
+        _content_text(F.col("content")).alias("text"),
+        F.transform(F.filter("content", _is_media), _attachment).alias("attachments"),
         F.concat(F.lit(START), escape(F.translate("role", "\r\n", "  ")), F.lit("\n")).alias("head"),
     )
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)

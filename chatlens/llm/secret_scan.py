@@ -41,6 +41,8 @@ BEFORE = 40
 DICTIONARY_WORDS, SHORTEST, LONGEST = 20_000, 4, 12
 #: Labelled findings that the forest is trained on.
 SAMPLE_ROWS = 50_000
+#: Of shorter values nothing is shown.
+SHOWN_FROM = 16
 
 
 def frequent_words(docs: DataFrame) -> tuple[str, ...]:
@@ -153,5 +155,6 @@ def accept(candidates: DataFrame, forest: RandomForestClassificationModel | None
 
 
 def redact(value: Column) -> Column:
-    """The first four characters and the length, enough to find a value but not to use it."""
-    return F.concat(F.substring(value, 1, 4), F.lit("... ("), F.length(value).cast("string"), F.lit(" characters)"))
+    """The length of a value and, if it is long, its first four characters: enough to find it but not to use it."""
+    shown = F.when(F.length(value) >= SHOWN_FROM, F.substring(value, 1, 4)).otherwise("")
+    return F.concat(shown, F.lit("... ("), F.length(value).cast("string"), F.lit(" characters)"))

@@ -51,3 +51,18 @@ def test_parts_become_placeholders(spark):
     assert row["formatted"] == "<s>user\nSee <\\image>: <image><audio><document><image></s><s>assistant\n</s>"
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 20), ("audio", "b.wav", 38), ("document", "c.pdf", 768), ("image", None, 1)]
     assert chat_format.format_conversations(turns.limit(0)).count() == 0
+
+
+def test_control_strings_over_two_parts(spark):
+    strings = ["<s>", "</s>", "[INST]", "[/INST]", "<image>", "</audio>", "<\\s>", "x</s>[INST]"]
+    content = f"array<{chat_format.PART_TYPE}>"
+    part = lambda kind, text: (kind, text, None, None, None, None, None)
+    splits = [(s[:i], s[i:]) for s in strings for i in range(len(s) + 1)]
+    rows = [(n, 1, "user", [part("text", a), part("text", b), part("image", None), part(None, b), part("text", a)]) for n, (a, b) in enumerate(splits)]
+    made = chat_format.format_conversations(spark.createDataFrame(rows, f"conv_id long, turn int, role string, content {content}"))
+    for row in made.select("*", chat_format.read_turns(F.col("formatted")).alias("turns")).collect():
+        a, b = splits[row["conv_id"]]
+        assert [tuple(turn) for turn in row["turns"]] == [("user", f"{a}{b}<image>{b}{a}")]
+        assert row["formatted"].count("</s>") == row["formatted"].count("<s>") == 1
+        assert row["formatted"].count("<image>") == 1
+        assert "[INST]" not in row["formatted"] and "[/INST]" not in row["formatted"]

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from chatlens.llm import byte_bpe
 
@@ -17,12 +19,14 @@ def test_stages_take_effect(spark, tmp_path):
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    found = {r["doc_id"]: r["ids"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    found = {r["doc_id"]: r["ids"] for r in rows}
     assert set(found) <= set(range(60)) and len(found) >= 57
     bpe = byte_bpe.ByteBpe(byte_bpe.default_vocabulary())
     for i, ids in found.items():
         want = texts[i].replace(f"\n{line}", "") if i < 7 else texts[i]
         assert b"".join(bpe.vocabulary[t] for t in ids).decode() == want
+    assert all(r["text"].encode() == bpe.decode(np.array(r["ids"])) for r in rows)
 
 
 def test_empty_tables(spark, tmp_path):

@@ -62,3 +62,10 @@ def test_assigned_values_are_candidates_whole(documents, text, values):
     rows = secret_scan.find_candidates(documents([text]), ()).orderBy("start").collect()
     assert sorted(r["value"] for r in rows) == sorted(values)
     assert all(text[r["start"] :].startswith(r["value"]) for r in rows)
+
+
+def test_short_values_stay_hidden(spark):
+    values = ["", "hunt", "S3!x@q#", "a" * 15, "k9" * 8]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    shown = [row[0] for row in table.orderBy("i").select(secret_scan.redact(F.col("value"))).collect()]
+    assert shown == [f"... ({len(v)} characters)" for v in values[:4]] + ["k9k9... (16 characters)"]
