@@ -37,7 +37,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id and token ids of each document."""
+    """doc_id, token ids and the text that they decode to, for each document."""
     return byte_bpe.encode_documents(docs, byte_bpe.default_vocabulary())
 
 
