@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MESSAGE = ["ts", "sender", "body"]
 
 
+def in_export_order() -> WindowSpec:
+    """The exports of each chat by the time they were made, unknown times last. A chat has few exports."""
+    return Window.partitionBy("chat_id").orderBy(F.col("exported_at").asc_nulls_last(), "file_id")
+
+
 def _compared_files(messages: DataFrame, files: DataFrame) -> DataFrame:
     """For each file and each file it is compared with: file_id, the two files, sign, and the time that both cover.
 
     ``sign`` is -1 for the older file and 1 for the newer one.
     """
     spans = messages.groupBy("file_id", "chat_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    in_order = Window.partitionBy("chat_id").orderBy(F.col("exported_at").asc_nulls_last(), "file_id")
-    following = F.lead(F.struct("file_id", "first", "last")).over(in_order)
+    following = F.lead(F.struct("file_id", "first", "last")).over(in_export_order())
     pairs = spans.join(files.select("file_id", "exported_at"), "file_id").withColumn("new", following).where("new is not null")
     return pairs.select(
         F.explode(F.array(F.struct("file_id", F.lit(-1).alias("sign")), F.struct("new.file_id", F.lit(1).alias("sign")))).alias("side"),

@@ -151,22 +151,32 @@ def distinctive_words(messages: DataFrame, k: int = 10) -> DataFrame:
     if k < 1:
         raise ValueError("k must be positive")
     uses = word_occurrences(messages).groupBy("sender", "word").agg(F.count(F.lit(1)).alias("a"))
-    by_word = uses.groupBy("word").agg(F.sum("a").alias("of_word"))
-    by_sender = uses.groupBy("sender").agg(F.sum("a").alias("c"))
-    total = by_sender.agg(F.sum("c").alias("total"))  # one row
-    counts = uses.join(by_word, "word").join(by_sender, "sender").join(F.broadcast(total))
+    scored = distinctive_scores(uses, "sender")
+    best = Window.partitionBy("sender").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("sender", "rank", "word", F.col("a").alias("n_uses"), F.col("b").alias("n_others"), "score")
+
+
+def distinctive_scores(uses: DataFrame, owner: str, within: str | None = None) -> DataFrame:
+    """``uses`` (owner, word, a) with b, the uses by all others, and ``score``, for words above the others' rate.
+
+    With ``within``, a column of ``uses``, only owners of the same value are compared.
+    """
+    pool = [within] if within else []
+    by_word = uses.groupBy(*pool, "word").agg(F.sum("a").alias("of_word"))
+    by_owner = uses.groupBy(*pool, owner).agg(F.sum("a").alias("c"))
+    total = by_owner.groupBy(*pool).agg(F.sum("c").alias("total"))
+    counts = uses.join(by_word, [*pool, "word"]).join(by_owner, [*pool, owner])
+    counts = counts.join(total, pool) if pool else counts.join(F.broadcast(total))  # one row
     counts = counts.select(
-        "sender", "word", "a", (F.col("of_word") - F.col("a")).alias("b"), "c", (F.col("total") - F.col("c")).alias("d")
+        *pool, owner, "word", "a", (F.col("of_word") - F.col("a")).alias("b"), "c", (F.col("total") - F.col("c")).alias("d")
     )
     exact = lambda name: F.col(name).cast("decimal(19,0)")  # products of counts may not fit a long
     a, b, c, d = (F.col(name).cast("double") for name in "abcd")
     others = F.when(F.col("b") == 0, F.lit(0.0)).otherwise(b * F.ln(b * (c + d) / (d * (a + b))))
-    scored = counts.where(exact("a") * exact("d") > exact("b") * exact("c")).withColumn(
+    return counts.where(exact("a") * exact("d") > exact("b") * exact("c")).withColumn(
         "score", 2 * (a * F.ln(a * (c + d) / (c * (a + b))) + others)
     )
-    best = Window.partitionBy("sender").orderBy(F.desc("score"), "word")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("sender", "rank", "word", F.col("a").alias("n_uses"), F.col("b").alias("n_others"), "score")
 
 
 def vocabulary_growth(messages: DataFrame) -> DataFrame:

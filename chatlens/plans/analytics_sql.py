@@ -99,6 +99,55 @@ SELECT from_sender AS sender, count(*)::BIGINT AS n_replies, avg(delay)::DOUBLE
 FROM replies GROUP BY from_sender
 """
 
+COMBINED_CHAT_EXPORTS_SQL = HISTORY_CTE + """
+SELECT chat_id, row_number() OVER (PARTITION BY chat_id ORDER BY ts, sender, body, copy) AS seq,
+       strftime(ts, '%d.%m.%Y, %H:%M:%S') || ': ' || sender || ': ' || body AS record FROM history
+"""
+
+YEARLY_CHAT_REVIEW_SQL = HISTORY_CTE + f"""
+, dated AS (SELECT *, year(ts)::INT AS year, ts::DATE AS day FROM history),
+totals AS (
+    SELECT chat_id, year, count(*)::BIGINT AS n_messages, count(DISTINCT sender)::BIGINT AS n_senders FROM dated GROUP BY 1, 2
+),
+senders AS (
+    SELECT chat_id, year, sender AS top_sender FROM dated GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY chat_id, year ORDER BY count(*) DESC, sender) = 1
+),
+days AS (SELECT chat_id, year, day, count(*) AS n FROM dated GROUP BY 1, 2, 3),
+busiest AS (
+    SELECT chat_id, year, day AS busiest_day FROM days
+    QUALIFY row_number() OVER (PARTITION BY chat_id, year ORDER BY n DESC, day) = 1
+),
+islands AS (
+    SELECT chat_id, year, day - row_number() OVER (PARTITION BY chat_id, year ORDER BY day)::INT AS island FROM days
+),
+streaks AS (
+    SELECT chat_id, year, max(n)::INT AS longest_streak
+    FROM (SELECT chat_id, year, island, count(*) AS n FROM islands GROUP BY 1, 2, 3) GROUP BY 1, 2
+),
+used AS (
+    SELECT chat_id, year, lower(unnest(regexp_extract_all(body, {_WORD_RE}))) AS word FROM dated WHERE msg_type = 'TEXT'
+),
+uses AS (SELECT chat_id, year, word, count(*) AS a FROM used GROUP BY 1, 2, 3),
+counts AS (
+    SELECT chat_id, year, word, a, sum(a) OVER (PARTITION BY chat_id, word) - a AS b, sum(a) OVER (PARTITION BY chat_id, year) AS c,
+           sum(a) OVER (PARTITION BY chat_id) - sum(a) OVER (PARTITION BY chat_id, year) AS d
+    FROM uses
+),
+scored AS (
+    SELECT chat_id, year, word, round(2 * (a * ln(a::DOUBLE * (c + d) / (c::DOUBLE * (a + b)))
+           + CASE WHEN b = 0 THEN 0 ELSE b * ln(b::DOUBLE * (c + d) / (d::DOUBLE * (a + b))) END), 6) AS score
+    FROM counts WHERE a * d > b * c
+),
+top AS (
+    SELECT chat_id, year, word AS top_word FROM scored
+    QUALIFY row_number() OVER (PARTITION BY chat_id, year ORDER BY score DESC, word) = 1
+)
+SELECT chat_id, year, n_messages, n_senders, top_sender, busiest_day, longest_streak, top_word
+FROM totals JOIN senders USING (chat_id, year) JOIN busiest USING (chat_id, year) JOIN streaks USING (chat_id, year)
+LEFT JOIN top USING (chat_id, year)
+"""
+
 LONGEST_SILENCES_SQL = HISTORY_CTE + """
 , times AS (SELECT DISTINCT chat_id, ts FROM history),
 gaps AS (

@@ -28,9 +28,11 @@ from chatlens.operators import (
     search,
     summary,
     words,
+    yearly,
 )
 from chatlens.operators.quality import ingest_quality_by_file as quality_by_file
 from chatlens.plans import tables
+from chatlens.sinks.chat_exports import chat_records, write_chat_exports
 from chatlens.sources import exports
 from chatlens.sources.feed import dedupe_feed
 from chatlens.sources.storage import run_folder, stored
@@ -315,6 +317,18 @@ def message_rank_overall(spark: SparkSession, folder: str) -> DataFrame:
     return summary.message_rank_overall(tables.messages(spark, tables.ingested(spark, folder)))
 
 
+def yearly_chat_review(spark: SparkSession, folder: str) -> DataFrame:
+    """A look back on each chat's year."""
+    return yearly.yearly_chat_review(_history(spark, folder))
+
+
+def combined_chat_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Join all exports of a chat into one, store them as text, and return their records."""
+    records = stored(chat_records(_history(spark, folder)), "chat_records")
+    write_chat_exports(records, run_folder(spark, "chat_exports"))
+    return records
+
+
 def conversation_search(spark: SparkSession, folder: str, text: str = DEFAULT_SEARCH, k: int = 20) -> DataFrame:
     """Index all conversations, then list those that best match the words of ``text``."""
     index = run_folder(spark, "word_index")

@@ -61,6 +61,8 @@ CASES = {
     "group_size_at_message": analytics_sql.GROUP_SIZE_AT_MESSAGE_SQL,
     "rolling_active_senders": analytics_sql.ROLLING_ACTIVE_SENDERS_SQL,
     "message_rank_overall": analytics_sql.MESSAGE_RANK_OVERALL_SQL,
+    "yearly_chat_review": analytics_sql.YEARLY_CHAT_REVIEW_SQL,
+    "combined_chat_exports": analytics_sql.COMBINED_CHAT_EXPORTS_SQL,
     "alias_closure": analytics_sql.ALIAS_CLOSURE_SQL,
     "sender_counts_transitive_aliases": analytics_sql.SENDER_COUNTS_TRANSITIVE_ALIASES_SQL,
     "chat_sender_components": analytics_sql.CHAT_SENDER_COMPONENTS_SQL,

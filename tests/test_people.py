@@ -12,12 +12,15 @@ import random
 
 import pytest
 
+from chatlens.operators.clocks import clock_shifts, on_one_clock
+from chatlens.operators.conversation import dedupe_overlapping_exports
 from chatlens.operators.edits import export_edits
 from chatlens.operators.intervals import join_overlapping
 from chatlens.operators.membership import group_size_at_message
 from chatlens.operators.names import similar_sender_names
 from chatlens.plans import sketches
-from chatlens.sources import json_exports
+from chatlens.sinks.chat_exports import chat_records, write_chat_exports
+from chatlens.sources import export_texts, exports, json_exports
 from chatlens.sources.exports import EXPORT_FILES_SCHEMA, MESSAGES_SCHEMA
 
 STAYS = "chat_id string, member string, joined_at timestamp_ntz, left_at timestamp_ntz"
@@ -154,3 +157,34 @@ def test_json_lines_of_any_version(spark, scratch_dir):
     }
     refused = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
     assert {(row["value"], row["reason"]) for row in refused.collect()} == {(lines[2], "no_message"), (lines[3], "not_json"), (lines[4], "no_message")}
+
+
+def test_written_exports_give_the_same_messages(spark, scratch_dir):
+    random.seed(6)
+    draw = lambda: (1, random.choice(["x/y", "007"]), random.randrange(90), random.choice(["Ann", "Bo B"]), random.choice(["", "a: b", "two\nlines\n", " x "]))
+    history = dedupe_overlapping_exports(message_table(spark, [draw() for _ in range(400)]))
+    path = os.path.join(scratch_dir, "exports")
+    for _ in range(2):
+        write_chat_exports(chat_records(history), path)
+    lines = export_texts.read_lines(spark, path)
+    files = lines.select("path").distinct().selectExpr("path", "xxhash64(path) AS file_id", "if(path LIKE '%007%', '007', 'x/y') AS chat_id")
+    read = exports.ingest_messages(
+        export_texts.with_file_ids(lines, files), spark.createDataFrame([], "alias string, canonical string"), export_texts.BLOCK_NUMBERS
+    )
+    columns = ["chat_id", "ts", "sender", "body", "msg_type"]
+    assert read.count() == history.count()
+    assert read.select(columns).exceptAll(history.select(columns)).isEmpty()
+
+
+def test_clocks_are_set_by_common_messages(spark):
+    said = [(hour, "Ann", f"text {hour}") for hour in range(30)] + [(hour, "Bo", "ok") for hour in range(0, 90, 3)]
+    rows = [(file_id, "c", hour + ahead, sender, body) for file_id, ahead in ((5, 0), (3, -2), (4, 26)) for hour, sender, body in said]
+    rows += [(9, "c", 1000, "Cy", "alone")]
+    files = spark.createDataFrame([(5, "c", "x", at(0), None), (3, "c", "x", at(1), None), (4, "c", "x", None, None), (9, "c", "x", None, None)], EXPORT_FILES_SCHEMA)
+    messages = message_table(spark, rows)
+    shifts = clock_shifts(messages, files)
+    found = {row["file_id"]: (row["shift_seconds"], row["n_matches"] > 0) for row in shifts.collect()}
+    # 28 hours lie between the last two clocks, more than any two time zones do: "ok" alone matches, at 24 hours
+    assert found == {5: (0, False), 3: (-7200, True), 4: (-7200 + 25 * 3600, True), 9: (-7200 + 25 * 3600, False)}
+    merged = dedupe_overlapping_exports(on_one_clock(messages.where("file_id in (3, 5)"), shifts))
+    assert merged.count() == len(said)
