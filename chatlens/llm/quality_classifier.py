@@ -22,22 +22,30 @@ FILTERS, WIDTH, STEP, DEPTH = 16, 8, 2, 8
 #: New bytes in each chunk; WIDTH more are shared with the next one.
 CHUNK = 256
 EPOCHS, BATCH, RATE = 6, 32, 0.01
+#: Few labels are gone through more often, until so many batches have been learned from.
+LEAST_STEPS = 750
 #: Chunks that are worked on at once.
 CHUNKS_AT_ONCE = 512
 
 
-def chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of CHUNK + WIDTH bytes, zeros after a text's end, and each text's first row."""
-    data, offsets = text_bytes(texts)
-    sizes = np.diff(offsets)
-    counts = np.maximum(1, -(-sizes // CHUNK))
-    first = np.concatenate([[0], np.cumsum(counts)])
-    owner = np.repeat(np.arange(len(sizes)), counts)
-    begin = (np.arange(first[-1]) - first[owner]) * CHUNK
-    place = (offsets[owner] + begin)[:, None] + np.arange(CHUNK + WIDTH)
-    inside = place < offsets[owner + 1][:, None]
-    padded = np.concatenate([data, np.zeros(1, np.uint8)])
-    return np.where(inside, padded[np.where(inside, place, 0)], 0).astype(np.uint8), first
+class Chunks:
+    """Texts cut into rows of CHUNK + WIDTH bytes, zeros after a text's end; ``first`` has each text's first row."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, self.offsets = text_bytes(texts)
+        counts = np.maximum(1, -(-np.diff(self.offsets) // CHUNK))
+        self.first = np.concatenate([[0], np.cumsum(counts)])
+        self.owner = np.repeat(np.arange(len(counts)), counts)
+
+    def rows(self, at: int = 0, to: int | None = None) -> np.ndarray:
+        """The rows from ``at`` to ``to``; a long text is never laid out whole."""
+        owner = self.owner[at:to]
+        begin = (np.arange(at, at + len(owner)) - self.first[owner]) * CHUNK
+        place = (self.offsets[owner] + begin)[:, None] + np.arange(CHUNK + WIDTH)
+        inside = place < self.offsets[owner + 1][:, None]
+        found = np.zeros(place.shape, np.uint8)
+        found[inside] = self.data[place[inside]]
+        return found
 
 
 class ByteNetwork:
@@ -76,12 +84,15 @@ class ByteNetwork:
         return 1 / (1 + np.exp(-(pooled @ self.weights["pooled"] + self.weights["bias"]))), pooled
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        rows, first = chunks(texts)
-        return self._probability(self._answers(rows)[0], first)[0]
+        cut = Chunks(texts)
+        blocks = range(0, len(cut.owner), CHUNKS_AT_ONCE)
+        answers = [self._answers(cut.rows(at, at + CHUNKS_AT_ONCE))[0] for at in blocks]
+        return self._probability(np.concatenate(answers), cut.first)[0] if answers else np.zeros(0)
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean log loss; only the strongest places pass them on."""
-        rows, first = chunks(texts)
+        cut = Chunks(texts)
+        rows, first = cut.rows(), cut.first
         answers, places = self._answers(rows)
         probability, pooled = self._probability(answers, first)
         error = (probability - labels).astype(np.float32) / len(labels)
@@ -108,10 +119,12 @@ class ByteNetwork:
         """Adam over shuffled batches, with a falling rate."""
         random = np.random.default_rng(seed)
         moments = {name: [np.zeros_like(w), np.zeros_like(w)] for name, w in self.weights.items()}
-        steps, at = EPOCHS * -(-len(labels) // BATCH), 0
-        for _ in range(EPOCHS):
+        batches = -(-len(labels) // BATCH)
+        epochs = max(EPOCHS, -(-LEAST_STEPS // batches))
+        steps, at = epochs * batches, 0
+        for _ in range(epochs):
             order = random.permutation(len(labels))
-            for chosen in np.array_split(order, -(-len(order) // BATCH)):
+            for chosen in np.array_split(order, batches):
                 at += 1
                 for name, slope in self.gradients(texts.take(pa.array(chosen)), labels[chosen]).items():
                     mean, square = moments[name]
@@ -124,12 +137,14 @@ class ByteNetwork:
 def fit(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
     """Train on at most ``SAMPLE_ROWS`` documents with a ``quality`` of 0 or 1.
 
-    Without labels the network stays untrained and its scores mean nothing.
+    Without labels every score is 0.5.
     """
     sample = labelled_sample(docs, labels, "quality", SAMPLE_ROWS).orderBy("doc_id").toArrow()
     network = ByteNetwork()
     if sample.num_rows:
         network.train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    else:
+        network.weights["pooled"][:] = 0
     return network
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from chatlens.llm import quality_classifier, toxicity
@@ -56,4 +58,39 @@ def test_no_labels(tables):
     docs, labels = tables
     few = docs.where("doc_id < 5")
     assert {r["score"] for r in toxicity.fit(docs, labels.limit(0)).score(few).collect()} == {0.0}
-    assert quality_classifier.score_documents(few, quality_classifier.fit(docs, labels.limit(0))).count() == 5
+    assert {r["score"] for r in quality_classifier.score_documents(few, quality_classifier.fit(docs, labels.limit(0))).collect()} == {0.5}
+
+
+def plain_score(network, text):
+    """One pass of the network, place by place."""
+    vectors, filters = network.weights["bytes"].astype(float), network.weights["filters"].astype(float)
+    width, chunk, step = quality_classifier.WIDTH, quality_classifier.CHUNK, quality_classifier.STEP
+    data, strongest = text.encode(), []
+    for at in range(0, max(1, len(data)), chunk):
+        row = data[at : at + chunk + width].ljust(chunk + width, b"\0")
+        answers = [np.concatenate([vectors[b] for b in row[i : i + width]]) @ filters for i in range(0, chunk + 1, step)]
+        strongest.append(np.max(answers, axis=0))
+    pooled = np.tanh(np.concatenate([np.max(strongest, axis=0), np.mean(strongest, axis=0)]))
+    return 1 / (1 + np.exp(-(pooled @ network.weights["pooled"] + network.weights["bias"][0])))
+
+
+def test_network_equals_a_plain_pass_and_its_slopes(monkeypatch):
+    pick = random.Random(5)
+    texts = [None, "", "é", *["".join(pick.choices("abc #é", k=n)) for n in (255, 256, 257, 700, 3000)]]
+    network = quality_classifier.ByteNetwork(seed=3)
+    want = [plain_score(network, text or "") for text in texts]
+    assert np.allclose(network.score(pa.array(texts)), want, atol=1e-5)
+    monkeypatch.setattr(quality_classifier, "CHUNKS_AT_ONCE", 2)
+    assert np.allclose(network.score(pa.array(texts)), want, atol=1e-5)
+
+    labels = np.arange(len(texts)) % 2
+    network.weights = {name: w.astype(float) for name, w in network.weights.items()}
+    loss = lambda: -np.mean([np.log(p if y else 1 - p) for p, y in zip((plain_score(network, t or "") for t in texts), labels)])
+    slopes = network.gradients(pa.array(texts), labels)
+    for name, place in (("bytes", (97, 2)), ("filters", (5, 1)), ("pooled", 3), ("pooled", 20), ("bias", 0)):
+        weight, small = network.weights[name], 1e-5
+        weight[place] += small
+        more = loss()
+        weight[place] -= 2 * small
+        assert np.isclose((more - loss()) / (2 * small), slopes[name][place], rtol=0.02, atol=1e-5)
+        weight[place] += small
