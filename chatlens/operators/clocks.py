@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.columns import seconds_between
 from chatlens.operators.edits import in_export_order
+from chatlens.sources.storage import checkpoint_dir
 
 #: Time zones differ by multiples of a quarter of an hour, by 26 hours at most.
 STEP, MOST = 900, 93_600
@@ -22,6 +23,7 @@ def clock_shifts(messages: DataFrame, files: DataFrame) -> DataFrame:
     are its votes. Messages are counted by time first and only meet others at
     most 26 hours away, so a text that is sent very often stays harmless.
     """
+    checkpoint_dir(messages.sparkSession)
     spans = messages.groupBy("file_id", "chat_id").agg(F.min("ts").alias("first"))
     in_order = in_export_order()
     ordered = spans.join(files.select("file_id", "exported_at"), "file_id").withColumn("older", F.lag("file_id").over(in_order))

@@ -10,6 +10,7 @@ from chatlens.operators.conversation import with_sessions
 from chatlens.operators.intervals import join_overlapping
 from chatlens.operators.sequence import hour_bucket, with_previous, with_running_max
 from chatlens.sources.exports import resolve_aliases
+from chatlens.sources.storage import checkpoint_dir
 
 #: Notices, after the time: someone came in by themselves, was added by another member, or left.
 JOINED = r"(?s)^(.+) ist beigetreten\z"
@@ -65,6 +66,7 @@ def conversation_audience(history: DataFrame, stays: DataFrame, gap: int = 3600)
     in ``conversation_sessions``. Silent readers have 0 messages. Whoever wrote
     in a conversation is listed even outside their stays.
     """
+    checkpoint_dir(history.sparkSession)
     writers = with_sessions(history, gap).groupBy("chat_id", "session_start", F.col("sender").alias("member")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.max("ts").alias("last")
     ).checkpoint()
@@ -113,6 +115,7 @@ def group_size_at_message(messages: DataFrame, stays: DataFrame) -> DataFrame:
 
     Someone who comes in or leaves at that very moment is there, and so is the sender in any case.
     """
+    checkpoint_dir(messages.sparkSession)
     changes = _comings_and_goings(stays).checkpoint()
     sent = messages.select("file_id", "line_no", "chat_id", "ts", F.col("sender").alias("member"), F.lit(1).alias("turn"))
     per_chat = changes.groupBy("chat_id", "ts", "turn").agg(F.sum("change").alias("change"))
