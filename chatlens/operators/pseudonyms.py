@@ -1,12 +1,13 @@
-"""Messages that can be shared: names and phone numbers replaced by stable pseudonyms."""
+"""Known names in messages: found by a join, then replaced by pseudonyms or removed.
 
-from __future__ import annotations
+A name is found where it stands by itself: no letter, mark or number directly
+before or after it. So the letter runs of a name are whole runs of the text
+too, and its first few of them, with what lies between, serve as a join key.
+"""
 
-import unicodedata
-from collections.abc import Callable
-from functools import lru_cache
+from __future__ import annotations
 
-import ahocorasick
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,54 +16,107 @@ from chatlens.operators.graph import alias_closure
 from chatlens.sources.exports import MESSAGE_COLUMNS
 from chatlens.sources.storage import checkpoint_dir
 
-#: Names are searched for in blocks of about this many bytes, each broadcast by itself.
-BLOCK_BYTES = 16 << 20
+REMOVED = "[removed]"
 
+#: Names are looked up by up to this many of their letter runs.
+KEY_RUNS = 4
 
-def pseudonym(person: Column, secret: str) -> Column:
-    return F.concat(F.lit("P"), F.substring(F.sha2(F.concat(F.lit(secret), person), 256), 1, 16))
+_RUN = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+
+
+# Single texts -----------------------------------------------------------------
+
+
+def key_of_name(name: str) -> tuple[int, int, str]:
+    """How many runs the key of a name has, where in the name it begins, and the key.
+
+    A name of signs only has the key of its first sign, with no runs.
+    """
+    runs = [run.span() for run in _RUN.finditer(name)][:KEY_RUNS]
+    return (len(runs), runs[0][0], name[runs[0][0] : runs[-1][1]]) if runs else (0, 0, name[:1])
 
 
-@lru_cache(maxsize=4)
-def _finder(names: tuple[tuple[str, str], ...]) -> ahocorasick.Automaton:
-    finder = ahocorasick.Automaton()
-    for name, replacement in names:
-        finder.add_word(name, (len(name), replacement))
-    finder.make_automaton()
-    return finder
+def keys_in_text(text: str, sizes: list[int]) -> list[tuple[int, str]]:
+    """Place and text of everything that may be the key of a name, for keys of the given numbers of runs."""
+    runs = [run.span() for run in _RUN.finditer(text)]
+    found = [
+        (first[0], text[first[0] : last[1]]) for size in sizes if size for first, last in zip(runs, runs[size - 1 :])
+    ]
+    return found + [(at, sign) for at, sign in enumerate(text) if not _RUN.match(sign)] if 0 in sizes else found
 
 
 def _goes_on(text: str, at: int) -> bool:
     """Whether a letter, mark or number stands at this place."""
-    return 0 <= at < len(text) and unicodedata.category(text[at])[0] in "LMN"
-
+    return 0 <= at < len(text) and _RUN.match(text[at]) is not None
 
-def find_names(text: str, names: tuple[tuple[str, str], ...]) -> list[tuple[int, int, str]]:
-    """Start, end and replacement of each (name, replacement) that stands by itself in a text."""
-    hits = ((end + 1 - size, end + 1, new) for end, (size, new) in _finder(names).iter(text)) if names else ()
-    return [hit for hit in hits if not _goes_on(text, hit[0] - 1) and not _goes_on(text, hit[1])]
 
+def replace_names(text: str, hits: list[tuple[int, str, str | None]]) -> str:
+    """The text with its names replaced from left to right, the longest first where several start.
 
-def replace_names(text: str, hits: list[tuple[int, int, str]]) -> str:
-    """The text with its names replaced from left to right, the longest first where several start."""
+    A hit is the place of a possible name, the name, and its replacement; a
+    name without one stays, and nothing inside it is replaced.
+    """
     pieces, at = [], 0
-    for start, end, new in sorted(hits, key=lambda hit: (hit[0], -hit[1])):
-        if start >= at:
-            pieces += [text[at:start], new]
+    for start, name, new in sorted(hits, key=lambda hit: (hit[0], -len(hit[1]))):
+        end = start + len(name)
+        if start >= at and text.startswith(name, start) and not _goes_on(text, start - 1) and not _goes_on(text, end):
+            pieces += [text[at:start], name if new is None else new]
             at = end
     return "".join(pieces) + text[at:]
 
 
-def _finders(names: DataFrame) -> list[Callable[[Column], Column]]:
-    """For each block of names (name, replacement) a function of a text column that finds them."""
-    blocks = (names.agg(F.sum(F.octet_length("name") + 17)).first()[0] or 0) // BLOCK_BYTES + 1
-    found = []
-    for block in range(blocks):
-        rows = names.where(F.pmod(F.xxhash64("name"), F.lit(blocks)) == block).collect()
-        shared = names.sparkSession.sparkContext.broadcast(tuple(map(tuple, rows)))
-        find = lambda text, shared=shared: find_names(text, shared.value)
-        found.append(F.udf(find, "array<struct<start: int, end: int, new: string>>", useArrow=True))
-    return found
+# Tables -------------------------------------------------------------------------
+
+
+def known_names(senders: DataFrame, aliases: DataFrame) -> DataFrame:
+    """name, person: all senders, aliases and names that aliases stand for, but empty ones.
+
+    The person is the name at the end of a name's chain of aliases.
+    """
+    names = senders.select("sender").union(aliases.select("alias")).union(aliases.select("canonical")).toDF("name")
+    closure = alias_closure(aliases).select(F.col("alias").alias("name"), "resolved")
+    return names.where("name <> ''").distinct().join(closure, "name", "left").select(
+        "name", F.coalesce("resolved", "name").alias("person")
+    )
+
+
+def with_names_replaced(rows: DataFrame, text: str, names: DataFrame) -> DataFrame:
+    """``rows`` with each of ``names`` (name, new) in the column ``text`` replaced by ``new``, or kept if that is null.
+
+    file_id and line_no identify a row; copies of a row get the same text, null
+    stays null. Names are joined with the texts by a hash of their key, so
+    neither the driver nor a task holds all of them; adaptive execution splits
+    the share of a very common word.
+    """
+    checkpoint_dir(rows.sparkSession)
+    key = F.udf(key_of_name, "struct<runs: int, offset: int, key: string>", useArrow=True)
+    keyed = names.withColumn("k", key("name")).select("name", "new", "k.*").checkpoint()
+    sizes = [row["runs"] for row in keyed.select("runs").distinct().collect()]  # at most KEY_RUNS + 1 numbers
+    keys = F.udf(lambda value: keys_in_text(value, sizes), "array<struct<at: int, key: string>>", useArrow=True)
+    places = rows.where(F.length(text) > 0).select("file_id", "line_no", F.explode(keys(text)).alias("place"))
+    places = places.select("file_id", "line_no", "place.at", F.xxhash64("place.key").alias("hash"))
+    hits = (
+        places.join(keyed.withColumn("hash", F.xxhash64("key")), "hash")
+        .where("at >= offset")
+        .groupBy("file_id", "line_no")
+        .agg(F.collect_set(F.struct(F.expr("at - offset").alias("start"), "name", "new")).alias("hits"))
+    )
+    replace = F.udf(lambda value, hits: replace_names(value, [tuple(hit) for hit in hits]), "string", useArrow=True)
+    new_text = F.when(F.col("hits").isNotNull(), replace(F.coalesce(text, F.lit("")), F.coalesce("hits", F.array())))
+    return rows.join(hits, ["file_id", "line_no"], "left").select(
+        *(F.coalesce(new_text, text).alias(text) if column == text else column for column in rows.columns)
+    )
+
+
+def pseudonym(person: Column, secret: str) -> Column:
+    return F.concat(F.lit("P"), F.substring(F.sha2(F.concat(F.lit(secret), person), 256), 1, 16))
+
+
+def _texts_replaced(messages: DataFrame, names: DataFrame) -> DataFrame:
+    """Messages with names replaced in their texts; the placeholders of media stay."""
+    is_text = F.col("msg_type") == "TEXT"
+    texts = messages.withColumn("words", F.when(is_text, F.col("body")))
+    return with_names_replaced(texts, "words", names).withColumn("body", F.coalesce("words", "body")).drop("words")
 
 
 def pseudonymise(raw_messages: DataFrame, aliases: DataFrame, secret: str) -> DataFrame:
@@ -73,18 +127,28 @@ def pseudonymise(raw_messages: DataFrame, aliases: DataFrame, secret: str) -> Da
     through chains of aliases, get the same pseudonym, which depends on
     ``secret``. A name is replaced where it stands by itself.
     """
-    checkpoint_dir(raw_messages.sparkSession)
-    closure = alias_closure(aliases).select(F.col("alias").alias("known_as"), "resolved")
-    person = lambda name: pseudonym(F.coalesce("resolved", name), secret)
-    written = raw_messages.select("sender").union(aliases.select("alias")).union(aliases.select("canonical"))
-    names = written.toDF("name").distinct().where("name <> ''")
-    names = names.join(closure, names["name"] == closure["known_as"], "left").select("name", person("name").alias("new"))
-    hits = F.concat(*[find(F.col("body")) for find in _finders(names.checkpoint())])
-    replace = F.udf(lambda text, hits: replace_names(text, [tuple(hit) for hit in hits]), "string", useArrow=True)
+    names = known_names(raw_messages, aliases).select("name", pseudonym(F.col("person"), secret).alias("new"))
+    closure = alias_closure(aliases).select(F.col("alias").alias("sender"), "resolved")
     typed = raw_messages.withColumn("msg_type", classify(F.col("body")))
-    return typed.join(closure, typed["sender"] == closure["known_as"], "left").select(
-        *(c for c in MESSAGE_COLUMNS if c not in ("sender", "body", "msg_type")),
-        person("sender").alias("sender"),
-        F.when(F.col("msg_type") == "TEXT", replace("body", hits)).otherwise(F.col("body")).alias("body"),
-        "msg_type",
-    )
+    shared = _texts_replaced(typed, names).join(closure, "sender", "left")
+    return shared.withColumn("sender", pseudonym(F.coalesce("resolved", "sender"), secret)).select(*MESSAGE_COLUMNS)
+
+
+def names_of_person(senders: DataFrame, aliases: DataFrame, person: str | None) -> DataFrame:
+    """All known names with ``new``: '[removed]' for those of the person that goes by ``person``, else null."""
+    checkpoint_dir(senders.sparkSession)
+    names = known_names(senders, aliases).checkpoint()
+    meant = names.where(F.col("name") == F.lit(person)).select("person", F.lit(REMOVED).alias("new"))
+    return names.join(meant, "person", "left").select("name", "new")
+
+
+def messages_without(messages: DataFrame, names: DataFrame) -> DataFrame:
+    """The messages that no name to be removed has sent, with these names taken out of their texts."""
+    senders = names.where("new is not null").select(F.col("name").alias("sender"))
+    return _texts_replaced(messages.join(senders, "sender", "left_anti"), names).select(*messages.columns)
+
+
+def rejects_without(rejects: DataFrame, names: DataFrame) -> DataFrame:
+    """The rejected records that hold none of the names to be removed."""
+    searched = with_names_replaced(rejects.withColumn("left", F.col("record")), "left", names)
+    return searched.where(F.col("left").eqNullSafe(F.col("record"))).select(*rejects.columns)

@@ -339,7 +339,8 @@ def conversation_search(spark: SparkSession, folder: str, text: str = DEFAULT_SE
 def pseudonymised_messages(spark: SparkSession, folder: str, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Store a copy of the messages without names and phone numbers, and read it back."""
     copy = os.path.join(run_folder(spark, "pseudonymised"), "messages")
-    shared = pseudonyms.pseudonymise(tables.raw_messages(spark, folder), tables.sender_aliases(spark, folder), secret)
+    raw = stored(tables.raw_messages(spark, folder), "raw_messages")
+    shared = pseudonyms.pseudonymise(raw, tables.sender_aliases(spark, folder), secret)
     shared.select(*exports.MESSAGE_COLUMNS).write.parquet(copy)
     return spark.read.schema(exports.MESSAGES_SCHEMA).parquet(copy)
 

@@ -31,6 +31,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "runs", f"{name}-{uuid.uuid4().hex}")
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_folder`` gave to this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df``, written to a fresh folder and read back: for jobs that read a costly result several times."""
     path = run_folder(df.sparkSession, name)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import random
+import unicodedata
 
 import pytest
 
-from chatlens.operators import membership, pseudonyms, search
-from chatlens.plans import analytics_sql, maintenance, report_suite, reports, reports_sql, tables
+from chatlens.operators import activity, graph, membership, pseudonyms, search
+from chatlens.plans import analytics_sql, forgetting, maintenance, report_suite, reports, reports_sql, tables
 from chatlens.sources import exports
 from table_checks import assert_same, data_dir, duck
 
@@ -64,22 +66,90 @@ def test_members_come_and_go(spark):
     }
 
 
-def test_names_are_replaced_where_they_stand_alone(spark, monkeypatch):
+def test_names_are_replaced_where_they_stand_alone(spark):
     lines = _lines(
         spark,
-        "01.01.20, 10:00:00: Ann: Ann Lee, Anna und Ann: +49 1 ist Bo (ann) Anń",
+        "01.01.20, 10:00:00: Ann: Ann Lee, Anna und Ann: +49 1 ist Bo (ann) Anń",
         "01.01.20, 10:00:01: +49 1: <‎Bild weggelassen>",
     )
     aliases = spark.createDataFrame([("+49 1", "Bobby"), ("Bobby", "Bo"), ("Ann Lee", "Lee"), ("", "Nobody")], ALIASES)
     new = lambda name: "P" + hashlib.sha256(f"s{name}".encode()).hexdigest()[:16]
     want = [
-        (new("Ann"), f"{new('Lee')}, Anna und {new('Ann')}: {new('Bo')} ist {new('Bo')} (ann) Anń", "TEXT"),
+        (new("Ann"), f"{new('Lee')}, Anna und {new('Ann')}: {new('Bo')} ist {new('Bo')} (ann) Anń", "TEXT"),
         (new("Bo"), "<‎Bild weggelassen>", "IMAGE"),
     ]
-    for size in (pseudonyms.BLOCK_BYTES, 40):  # one block of names, then several
-        monkeypatch.setattr(pseudonyms, "BLOCK_BYTES", size)
-        shared = pseudonyms.pseudonymise(exports.raw_messages(lines), aliases, "s")
-        assert [tuple(row) for row in shared.orderBy("line_no").select("sender", "body", "msg_type").collect()] == want
+    shared = pseudonyms.pseudonymise(exports.raw_messages(lines), aliases, "s")
+    assert [tuple(row) for row in shared.orderBy("line_no").select("sender", "body", "msg_type").collect()] == want
+
+
+def _letter(text, at):
+    return 0 <= at < len(text) and unicodedata.category(text[at])[0] in "LMN"
+
+
+def _replaced(text, names):
+    """Brute force: at each place try every name, the longest first."""
+    out, at = "", 0
+    while at < len(text):
+        for name in sorted(names, key=len, reverse=True):
+            if text.startswith(name, at) and not _letter(text, at - 1) and not _letter(text, at + len(name)):
+                out, at = out + (names[name] or name), at + len(name)
+                break
+        else:
+            out, at = out + text[at], at + 1
+    return out
+
+
+def test_every_name_is_found_in_any_text(spark):
+    """Made-up names and texts of a few letters, marks, numbers, signs and an astral character."""
+    rng = random.Random(5)
+    word = lambda longest: "".join(rng.choices("ab1\u0301 +-\U0001f338", k=rng.randint(1, longest)))
+    names = {word(9): rng.choice([None, f"<{n}>"]) for n in range(300)} | {"a b a b a b": "<long>", " ": "<space>"}
+    texts = [word(60) for _ in range(400)] + ["", None, "a b a b a b " * 3000]
+    rows = spark.createDataFrame([(1, n, text) for n, text in enumerate(texts)], "file_id long, line_no long, t string")
+    found = pseudonyms.with_names_replaced(rows.union(rows), "t", spark.createDataFrame(list(names.items()), "name string, new string"))
+    want = [text and _replaced(text, names) for text in texts]
+    assert [row["t"] for row in found.orderBy("line_no").collect()] == [text for text in want for _ in range(2)]
+
+
+def test_a_forgotten_person_leaves_every_table(spark, folder, scratch_dir):
+    aliases = tables.sender_aliases(spark, folder)
+    store = os.path.join(scratch_dir, "store")
+    forgetting.write_store(spark, folder, store)
+    read = lambda name: sorted(map(tuple, spark.read.parquet(os.path.join(store, name)).collect()), key=repr)
+    messages, rejects = read("messages"), read("rejects")
+    person = forgetting.most_active_sender(tables.messages(spark, folder))
+    resolved = {row["alias"]: row["resolved"] for row in graph.alias_closure(aliases).collect()}
+    known = {row[0] for row in tables.raw_messages(spark, folder).select("sender").distinct().collect()}
+    known |= {name for row in aliases.collect() for name in row}
+    stands_for = lambda name: resolved.get(name, name)
+    names = {name: "[removed]" if stands_for(name) == stands_for(person) else None for name in known if name}
+    left = [
+        (*row[:5], _replaced(row[5], names) if row[6] == "TEXT" else row[5], row[6]) for row in messages if not names.get(row[4])
+    ]
+    assert len(left) < len(messages)
+    for _ in range(2):  # a second request changes nothing
+        forgetting.forget_person(spark, store, aliases, person)
+        assert read("messages") == sorted(left, key=repr)
+        assert read("rejects") == [row for row in rejects if _replaced(row[3], names) == row[3]]
+        totals = activity.daily_activity(spark.read.parquet(os.path.join(store, "messages")))
+        assert read("daily_activity") == sorted(map(tuple, totals.collect()), key=repr)
+
+
+def test_forgetting_somebody_unknown_changes_nothing(spark, scratch_dir):
+    """A made-up chat whose rejected notice names somebody with a longer name."""
+    folder, store = os.path.join(scratch_dir, "chats"), os.path.join(scratch_dir, "store")
+    lines = ["01.01.20, 10:00:00: Ann Lee ist beigetreten", "01.01.20, 10:00:01: Ann Lee: Ann ist da", "01.01.20, 10:00:02: Ann: ja"]
+    _lines(spark, *lines).write.parquet(tables.table_path(folder, "export_lines"))
+    aliases = spark.createDataFrame([], ALIASES)
+    aliases.write.parquet(tables.table_path(folder, "sender_aliases"))
+    forgetting.write_store(spark, folder, store)
+    bodies = lambda: [row["body"] for row in spark.read.parquet(os.path.join(store, "messages")).orderBy("line_no").collect()]
+    for person in ("Zoe", None):
+        forgetting.forget_person(spark, store, aliases, person)
+        assert bodies() == ["Ann ist da", "ja"]
+    forgetting.forget_person(spark, store, aliases, "Ann")
+    assert bodies() == ["[removed] ist da"]
+    assert spark.read.parquet(os.path.join(store, "rejects")).count() == 1
 
 
 def test_pseudonymised_copy_holds_every_message(spark, folder):
