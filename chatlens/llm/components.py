@@ -10,32 +10,45 @@ from chatlens.sources.storage import checkpoint_dir
 
 #: Links that one task works on, at least; small tables stay in few partitions.
 LINKS_A_TASK = 200_000
+#: A node with more than this share of all links is busy; as a link has two ends, there are at most 2,000.
+BUSY_SHARE = 1000
 
 
-def _with_least(links: DataFrame, tasks: int) -> DataFrame:
-    """a, b and the least b of each a."""
-    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a").coalesce(tasks)
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """a, b and the least b of each a.
+
+    The few busy nodes are broadcast with their least neighbours, so that the
+    many links of one node are never gathered in one task.
+    """
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
+    is_busy = F.col("n") > total // BUSY_SHARE
+    marked = links.join(F.broadcast(least.where(is_busy).select("a", "least")), "a", "left")
+    others = marked.where("least is null").drop("least").join(least.where(~is_busy).drop("n"), "a")
+    return marked.where("least is not null").unionByName(others)
+
+
+def _pairs(links: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Several new links a, b made from the columns of each row."""
+    return links.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))))
 
 
-def _large_star(links: DataFrame, tasks: int) -> DataFrame:
+def _large_star(links: DataFrame, total: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's least neighbour, or to the node."""
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return _with_least(both, tasks).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+    found = _with_least(_pairs(links, ("a", "b"), ("b", "a")), total)
+    return found.where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
-def _small_star(links: DataFrame, tasks: int) -> DataFrame:
+def _small_star(links: DataFrame, total: int) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
-    found = _with_least(links, tasks)
-    smaller = found.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b")
-    return smaller.union(found.select("a", F.col("least").alias("b"))).distinct()
+    return _pairs(_with_least(links, total), ("a", "least"), ("b", "least")).where("a > b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """node, component: the smallest node that each linked node can reach.
 
     ``links`` has long columns a and b. Nodes linked only with themselves, or
-    with null, are left out. Every round is checkpointed, so that a lost
-    executor costs one round; the number of rounds grows with the logarithm
+    with null, are left out. Every step is checkpointed, so that a lost
+    executor costs one step; the number of steps grows with the logarithm
     of the number of nodes.
     """
     checkpoint_dir(links.sparkSession)
@@ -44,8 +57,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        tasks = state[0] // LINKS_A_TASK + 1
-        before, stars = state, _small_star(_large_star(stars.coalesce(tasks), tasks), tasks).coalesce(tasks).checkpoint()
+            return _pairs(stars, ("a", "b"), ("b", "b")).distinct().toDF("node", "component")
+        before, total = state, state[0]
+        tasks = total // LINKS_A_TASK + 1
+        for step in (_large_star, _small_star):
+            stars = step(stars, total).coalesce(tasks).checkpoint()

@@ -86,3 +86,11 @@ def test_components_of_chains_stars_and_loops(spark):
     want = components({n for a, b in links if a != b for n in (a, b)}, [link for link in links if link[0] != link[1]])
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert sorted(map(tuple, found.collect())) == sorted(want.items())
+
+
+@pytest.mark.parametrize("share", [2, 1000])
+def test_nodes_with_very_many_links(spark, monkeypatch, share):
+    monkeypatch.setattr("chatlens.llm.components.BUSY_SHARE", share)
+    links = [(5000, n) for n in range(5001, 8000)] + [(n, 9000) for n in range(100, 2000, 2)] + [(9001, 9000), (7000, 9001), (20, 21)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted(components({n for link in links for n in link}, links).items())
