@@ -27,6 +27,7 @@ from chatlens.operators import (
     pseudonyms,
     search,
     summary,
+    word_vectors,
     words,
     yearly,
 )
@@ -399,7 +400,7 @@ def sender_style_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataF
 
 
 def word_embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    return models.word_embedding_neighbours(tables.messages(spark, folder))
+    return word_vectors.word_embedding_neighbours(stored(tables.messages(spark, folder), "messages"))
 
 
 def feed_export_matching(spark: SparkSession, folder: str) -> DataFrame:

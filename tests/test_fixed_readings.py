@@ -8,11 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
+from collections import Counter
 
 import pytest
 
 from chatlens.__main__ import main
-from chatlens.operators import approx, attribution, models
+from chatlens.operators import approx, attribution, models, word_vectors
 from chatlens.plans import maintenance, tables
 from chatlens.sinks.writers import write_csv, write_text
 from chatlens.sources import export_texts, exports
@@ -80,11 +82,13 @@ def test_views_without_rows_are_empty(spark, scratch_dir):
     assert feed.feed_reply_latency_stream(stream, os.path.join(scratch_dir, "job")).count() == 0
 
 
-def test_every_word_has_its_nearest_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(models, "WORDS_A_PASS", 7)
+@pytest.mark.parametrize("block", [1, 7, 100])
+def test_every_word_has_its_nearest_neighbours(spark, monkeypatch, block):
+    monkeypatch.setattr(word_vectors, "WORDS_A_BLOCK", block)
+    monkeypatch.setattr(word_vectors, "ROWS_AT_ONCE", 2)
     angles = {f"w{i:02}": [1.0, (i * i) / 50] for i in range(30)}
     vectors = spark.createDataFrame(list(angles.items()), "word string, vector array<double>").repartition(3)
-    found = models.nearest_words(vectors, 4).collect()
+    found = word_vectors.nearest_words(vectors, 4).collect()
 
     def cosine(a, b):
         (x, y), (u, v) = angles[a], angles[b]
@@ -94,6 +98,36 @@ def test_every_word_has_its_nearest_neighbours(spark, monkeypatch):
     assert {w: [r["neighbour"] for r in sorted(found, key=lambda r: r["rank"]) if r["word"] == w] for w in angles} == want
 
 
+def test_words_used_alike_are_neighbours(spark):
+    """Made-up texts in which a drink or an animal always stands among the same kind of words."""
+    rng = random.Random(3)
+    kinds = [("tee", "saft", "milch"), ("hund", "kater", "pferd")]
+    around = [("trink", "glas", "kalt", "durst"), ("fell", "stall", "bellt", "zahm")]
+    rows = []
+    for _ in range(900):
+        kind = rng.randrange(2)
+        rows.append(("c", "Bo", " ".join([rng.choice(around[kind]), rng.choice(kinds[kind]), rng.choice(around[kind])])))
+    data = messages(spark, rows + [("c", "Bo", "einsam")] * 5 + [("c", "Bo", "selten")])
+    found = word_vectors.word_embedding_neighbours(data, neighbours=2).collect()
+    near = {}
+    for row in found:
+        near.setdefault(row["word"], set()).add(row["neighbour"])
+    for kind in kinds:
+        assert all(near[word] == set(kind) - {word} for word in kind)
+    assert len(near["einsam"]) == 2 and "selten" not in near
+    assert word_vectors.word_embedding_neighbours(data.limit(0)).isEmpty()
+
+
+def test_meetings_equal_brute_force(spark):
+    texts = ["a b a c", "b", "", "A a"]
+    want = Counter()
+    for text in texts:
+        words = ["", *text.lower().split(), ""]
+        want.update((x, y) for i, x in enumerate(words) for j, y in enumerate(words) if 0 < abs(i - j) <= 2)
+    found = word_vectors.meetings(messages(spark, [("c", "Bo", text) for text in texts]), 2).collect()
+    assert {(row["word"], row["other"]): row["n"] for row in found} == want
+
+
 def test_unseen_senders_count_as_misses(spark):
     rows = [("c", f"s{i}" if i % 9 == 0 else "Bo", f"word{i % 4} and") for i in range(200)]
     data = messages(spark, rows)
