@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import math
 import os
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatlens.__main__ import main
 from chatlens.operators import approx, attribution, models, word_vectors
@@ -136,6 +138,32 @@ def test_unseen_senders_count_as_misses(spark):
     assert 0.5 < row["accuracy"] < 1
 
 
+def test_sender_model_equals_plain_bayes_and_keeps_weights_off_the_driver(spark, monkeypatch):
+    """Made-up words; several tasks, and few senders at once."""
+    monkeypatch.setattr(models, "MESSAGES_A_TASK", 20)
+    monkeypatch.setattr(models, "SENDERS_AT_ONCE", 3)
+    monkeypatch.setattr(models, "MESSAGES_AT_ONCE", 7)
+    pick = random.Random(5)
+    data = messages(spark, [("c", f"s{(s := pick.randrange(8))}", " ".join(f"w{pick.randrange(s + 2)}" for _ in range(pick.randint(1, 6)))) for _ in range(400)])
+    examples = models._text_examples(data)
+    rows = models._with_features(examples.withColumns({"is_test": models.held_out(examples), "place": F.col("line_no")}), 64).collect()
+    uses, n = {}, Counter()
+    for row in rows:
+        if not row["is_test"]:
+            n[row["sender"]] += 1
+            uses.setdefault(row["sender"], Counter()).update(dict(zip(row["features"], row["counts"])))
+
+    def score(sender, row):
+        own, total = uses[sender], sum(uses[sender].values()) + 64 + models.HOURS
+        return math.log(n[sender] + 1) + sum(c * math.log((own[f] + 1) / total) for f, c in zip(row["features"], row["counts"]))
+
+    tests = [row for row in rows if row["is_test"]]
+    hits = sum(max(uses, key=lambda s: score(s, row)) == row["sender"] for row in tests)
+    (found,) = models.sender_attribution_model(data, 64).collect()
+    assert (found["n_test"], found["n_senders"], found["n_train"]) == (len(tests), len(uses), sum(n.values()))
+    assert found["accuracy"] == pytest.approx(hits / len(tests))
+
+
 def test_text_files_give_the_same_messages_at_any_split(spark, scratch_dir):
     folder = data_dir("odd")
     lines = tables.export_lines(spark, folder).where("file_id % 7 = 0").dropDuplicates(["file_id", "line_no"])
