@@ -154,6 +154,19 @@ def test_approx_hourly_senders_close_to_exact(spark, scratch_dir):
         assert abs(est[(chat_id, hour)] - n) <= max(1.0, 0.05 * n)
 
 
+def test_hourly_senders_add_up_over_batches_and_stay_small(spark, scratch_dir):
+    """Two runs with redeliveries; all names are made up."""
+    at = dt.datetime(2020, 1, 1, 5)
+    drop, work = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "job")
+    for names in (["Ann", "Bo", None], ["Bo", "Cy"]):
+        rows = [(i, "c", name, at, at, "text", "", None) for i, name in enumerate(names)]
+        spark.createDataFrame(rows, MESSAGE_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(drop)
+        found = jobs.approx_hourly_senders_stream(stream_of(spark, drop), work)
+    assert list(map(tuple, found.collect())) == [("c", at, 3.0)]
+    sketches = spark.read.parquet(os.path.join(work, "sketches"))
+    assert max(len(row["senders"]) for row in sketches.collect()) < 100
+
+
 def test_sessions_go_on_over_midnight(spark):
     at = lambda day, hour, minute: dt.datetime(2020, 1, day, hour, minute)
     sent = [at(1, 23, 20), at(1, 23, 50), at(2, 0, 10), at(2, 0, 40), at(2, 1, 11), at(4, 0, 0)]
