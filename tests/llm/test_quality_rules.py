@@ -54,6 +54,25 @@ def test_forest_rejects_junk_that_it_has_not_seen(fitted):
     assert sum(good) >= 0.95 * len(good)
 
 
+def test_every_labelled_document_counts(spark, monkeypatch):
+    """Made-up prose; the one bad document, whichever it is, widens the box, and all good ones are in the leaves."""
+    monkeypatch.setattr(quality_rules, "TREES", 3)
+    monkeypatch.setattr(quality_rules, "TREE_ROWS", 8)
+    seen = []
+    count_leaves = quality_rules.IsolationForest.count_leaves
+    monkeypatch.setattr(
+        quality_rules.IsolationForest, "count_leaves", lambda self, counts, n: (seen.append((counts, n)), count_leaves(self, counts, n))
+    )
+    pick = random.Random(6)
+    docs = spark.createDataFrame([(i, prose(pick, 30 + i % 50)) for i in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    kept = quality_rules.judge_documents(docs, quality_rules.fit_rules(docs, labels)).where("not base_failed")
+    ((counts, n),) = seen
+    good = kept.count()
+    assert 0.4 * good < n < 0.6 * good
+    assert [sum(c["n"] for c in counts if c["tree"] == tree) for tree in range(3)] == [n] * 3
+
+
 def test_filter_keeps_columns(fitted, documents):
     _, rules = fitted
     docs = documents([None, "", "a few words only", prose(random.Random(1), 50)]).selectExpr("*", "true AS kept", "1 AS label")
