@@ -140,9 +140,9 @@ def test_unseen_senders_count_as_misses(spark):
 
 def test_sender_model_equals_plain_bayes_and_keeps_weights_off_the_driver(spark, monkeypatch):
     """Made-up words; several tasks, and few senders at once."""
-    monkeypatch.setattr(models, "MESSAGES_A_TASK", 20)
-    monkeypatch.setattr(models, "SENDERS_AT_ONCE", 3)
-    monkeypatch.setattr(models, "MESSAGES_AT_ONCE", 7)
+    monkeypatch.setattr(attribution, "MESSAGES_A_TASK", 20)
+    monkeypatch.setattr(attribution, "SENDERS_AT_ONCE", 3)
+    monkeypatch.setattr(attribution, "MESSAGES_AT_ONCE", 7)
     pick = random.Random(5)
     data = messages(spark, [("c", f"s{(s := pick.randrange(8))}", " ".join(f"w{pick.randrange(s + 2)}" for _ in range(pick.randint(1, 6)))) for _ in range(400)])
     examples = models._text_examples(data)
