@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chatlens.plans import reports, tables
 from chatlens.sinks.writers import write_csv
 from chatlens.sources.exports import write_ingest
-from chatlens.sources.storage import run_folder
+from chatlens.sources.storage import run_folder, stored
 
 #: Reports whose rows come in an order that the written file keeps.
 ORDERED_REPORTS = ("monthly_trend_report", "busiest_days_report")
@@ -53,8 +53,8 @@ def _in_common_columns(name: str, report: DataFrame) -> DataFrame:
     )
 
 
-def write_reports(spark: SparkSession, stored: str, out: str, week_year: bool = False) -> DataFrame:
-    """Write every report on the messages stored in ``stored`` and return all their rows together.
+def write_reports(spark: SparkSession, messages: str, out: str, week_year: bool = False) -> DataFrame:
+    """Write every report on the messages stored in the folder ``messages`` and return all their rows together.
 
     Each becomes one ';'-separated file in a folder of its name below ``out``,
     replacing an earlier one. ``week_year`` labels the busiest days by
@@ -63,7 +63,9 @@ def write_reports(spark: SparkSession, stored: str, out: str, week_year: bool =
     found = []
     for name in REPORTS:
         options = {"week_year": week_year} if name == "busiest_days_report" else {}
-        report = getattr(reports, name)(spark, stored, **options)
+        report = getattr(reports, name)(spark, messages, **options)
+        if name not in ORDERED_REPORTS:
+            report = stored(report, name)  # made once, for its file and for the rows returned
         write_csv(report, os.path.join(out, name), ordered=name in ORDERED_REPORTS)
         found.append(_in_common_columns(name, report))
     return reduce(DataFrame.union, found)
