@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlens.__main__ import main
-from chatlens.operators import approx, attribution, models, word_vectors
+from chatlens.operators import approx, attribution, models, word_vectors, words
 from chatlens.plans import maintenance, tables
 from chatlens.sinks.writers import write_csv, write_text
 from chatlens.sources import export_texts, exports
@@ -223,3 +223,11 @@ def test_feed_views_read_only_the_days_of_a_batch(spark, scratch_dir, capsys):
     rows.explain()
     assert "PartitionFilters: [isnotnull(sent_day" in capsys.readouterr().out
     assert [r["event_id"] for r in rows.collect()] == [1]
+
+
+def test_distinctive_words_split_texts_once(spark, capsys):
+    """The sums over all uses of words read a stored table, not the texts again."""
+    found = words.distinctive_words(messages(spark, [("c", "Bo", "a a b"), ("c", "Ann", "b c")]))
+    found.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+    assert {(row["sender"], row["word"]) for row in found.collect()} == {("Bo", "a"), ("Ann", "c"), ("Ann", "b")}
