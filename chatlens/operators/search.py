@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.columns import classify, lower_word, raw_tokens, tokens
 from chatlens.operators.conversation import with_sessions
+from chatlens.sources.storage import stored
 
 #: How soon further uses of a word stop counting, and how much long conversations are marked down.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -23,7 +24,8 @@ def write_word_index(history: DataFrame, path: str, gap: int = 3600) -> None:
     conversation = ["chat_id", "session_start"]
     text = with_sessions(history, gap).where(classify(F.col("body")) == "TEXT")
     words = text.select(*conversation, F.explode(raw_tokens(F.col("body"))).alias("raw"))
-    uses = words.groupBy(*conversation, lower_word(F.col("raw")).alias("word")).agg(F.count(F.lit(1)).alias("n_uses"))
+    counted = words.groupBy(*conversation, lower_word(F.col("raw")).alias("word")).agg(F.count(F.lit(1)).alias("n_uses"))
+    uses = stored(counted, "conversation_words")  # read for the sizes, for the bounds of the sort and for the index
     sizes = uses.groupBy(*conversation).agg(F.sum("n_uses").alias("n_words"))
     uses.join(sizes, conversation).orderBy("word", *conversation).write.parquet(os.path.join(path, "words"))
     indexed = history.sparkSession.read.parquet(os.path.join(path, "words"))
