@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,8 +78,11 @@ def write_json_ingest(lines: DataFrame, out_dir: str) -> None:
     Both tables replace earlier ones. Columns and types of the messages are
     those of text exports, so all reports can read them.
     """
-    parsed = parse_json_lines(lines)
-    messages = parsed.where("reason is null").select(*JSON_MESSAGES_SCHEMA.names)
-    messages.write.mode("overwrite").parquet(os.path.join(out_dir, "messages"))
-    rejects = parsed.where("reason is not null").select("value", "reason")
-    rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
+    parsed = parse_json_lines(lines).persist(StorageLevel.DISK_ONLY)  # parsed once for both tables
+    try:
+        messages = parsed.where("reason is null").select(*JSON_MESSAGES_SCHEMA.names)
+        messages.write.mode("overwrite").parquet(os.path.join(out_dir, "messages"))
+        rejects = parsed.where("reason is not null").select("value", "reason")
+        rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
+    finally:
+        parsed.unpersist()
