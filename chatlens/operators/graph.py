@@ -195,7 +195,7 @@ def reply_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     checkpointed every ``ROUNDS_PER_CHECKPOINT`` rounds, where the change of the
     normalised scores is measured, until it is below ``tol`` in total.
     """
-    w = reply_edges(edges)
+    w = _cut(reply_edges(edges))  # read for the links and twice for the nodes
     links = _cut(w.select(F.col("from_sender").alias("src"), F.col("to_sender").alias("dst"), F.col("share").alias("p")))
     nodes = _cut(
         w.select(F.col("from_sender").alias("node")).union(w.select(F.col("to_sender").alias("node"))).distinct()
