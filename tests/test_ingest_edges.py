@@ -156,3 +156,11 @@ def test_noon_as_midnight_moves_only_hour_twelve(spark):
     assert str(flagged[1].ts) == "2016-12-01 00:30:00"
     assert str(flagged[2].ts) == "2016-12-01 13:05:00"
     assert str(flagged[3].ts) == "2016-12-01 00:10:00"
+
+
+def test_each_record_is_searched_once(spark, capsys):
+    records = spark.createDataFrame([(1, 1, "c", "01.12.16, 10:00:00: Ada: eins: zwei", 1)], "file_id long, line_no long, chat_id string, record string, n_lines long")
+    messages = exports.extract_messages(exports.parse_records(records))
+    messages.explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 1
+    assert [(r.sender, r.body) for r in messages.collect()] == [("Ada", "eins: zwei")]
