@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
 
-from chatlens.functions.columns import de_number, tokens, with_sig4
+from chatlens.functions.columns import de_number, raw_tokens, tokens, with_sig4
 
 
 def sig4_exact(n: int, d: int) -> float:
@@ -55,3 +55,10 @@ def test_words_lower_case_like_python(spark):
     pattern = regex.compile(r"[^ \t\n\r\f.,:;\-!?\"'()“”]+")
     want = [[w.lower() for w in pattern.findall(b)] for b in bodies]
     assert got == want
+
+
+def test_separators_at_the_edges_make_no_empty_words(spark):
+    df = spark.createDataFrame([(0, None), (1, ""), (2, " .-"), (3, "--a, b?\r\n"), (4, "c")], "id int, body string")
+    assert {r.id: r.w for r in df.select("id", raw_tokens(F.col("body")).alias("w")).collect()} == {
+        0: None, 1: [], 2: [], 3: ["a", "b"], 4: ["c"]
+    }
