@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -48,6 +49,14 @@ def meetings(messages: DataFrame, reach: int) -> DataFrame:
     return counted.select(F.inline(both)).toDF("word", "other", "n").groupBy("word", "other").agg(F.sum("n").alias("n"))
 
 
+def _every_place(sums: pa.Array) -> pa.Array:
+    """All ``SUMS`` numbers of each word from a list of those that are not zero, or null."""
+    filled = pc.list_flatten(sums)
+    rows = np.zeros((len(sums), SUMS))
+    rows[pc.list_parent_indices(sums), pc.struct_field(filled, "place")] = pc.struct_field(filled, "value")
+    return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * SUMS, rows.ravel())
+
+
 def word_vectors(messages: DataFrame, size: int = 64, min_count: int = 5, reach: int = 3) -> DataFrame:
     """word, vector (``size`` numbers) for each word found at least ``min_count`` times in text messages.
 
@@ -77,8 +86,8 @@ def word_vectors(messages: DataFrame, size: int = 64, min_count: int = 5, reach:
         )
     )
     sums = weighed.select("word", F.inline(places)).groupBy("word", "place").agg(F.sum("value").alias("value"))
-    rows = sums.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("sums"))
-    every_place = F.udf(lambda sums: [(sums or {}).get(place, 0.0) for place in range(SUMS)], "array<double>", useArrow=True)
+    rows = sums.groupBy("word").agg(F.collect_list(F.struct("place", "value")).alias("sums"))
+    every_place = F.arrow_udf(_every_place, "array<double>")
     folded = frequent.join(rows, "word", "left").select("word", array_to_vector(every_place("sums")).alias("row")).checkpoint()
     if folded.isEmpty():
         return folded.select("word", F.array().cast("array<double>").alias("vector"))
@@ -95,7 +104,9 @@ def _largest(values: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of the largest finite values of each row, ``most`` at most; the first of equal ones."""
     most = min(most, values.shape[1])
     least = np.partition(values, -most, axis=1)[:, -most]
-    row, column = np.nonzero((values >= least[:, None]) & np.isfinite(values))
+    row, column = np.nonzero(values >= least[:, None])
+    finite = np.isfinite(values[row, column])
+    row, column = row[finite], column[finite]
     order = np.lexsort((column, -values[row, column], row))
     row, column = row[order], column[order]
     kept = np.arange(len(row)) - np.searchsorted(row, row) < most
@@ -117,11 +128,13 @@ def nearest_words(vectors: DataFrame, neighbours: int) -> DataFrame:
         others = others.sort_by("word")
         words, names = (np.array(table["word"].to_pylist(), object) for table in (asked, others))
         rows, columns = _unit_rows(asked["vector"]), _unit_rows(others["vector"]).T
+        same = pc.fill_null(pc.index_in(asked["word"], value_set=others["word"]), -1).to_numpy()
         found = []
         for at in range(0, len(words), ROWS_AT_ONCE):
             part = words[at : at + ROWS_AT_ONCE]
             likeness = np.round(rows[at : at + ROWS_AT_ONCE] @ columns, 9)
-            likeness[part[:, None] == names[None]] = -np.inf
+            itself = np.flatnonzero(same[at : at + ROWS_AT_ONCE] >= 0)
+            likeness[itself, same[at + itself]] = -np.inf
             row, column = _largest(likeness, neighbours)
             found.append((part[row], names[column], likeness[row, column]))
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)

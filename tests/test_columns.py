@@ -62,3 +62,11 @@ def test_separators_at_the_edges_make_no_empty_words(spark):
     assert {r.id: r.w for r in df.select("id", raw_tokens(F.col("body")).alias("w")).collect()} == {
         0: None, 1: [], 2: [], 3: ["a", "b"], 4: ["c"]
     }
+
+
+def test_a_body_is_lower_cased_once(spark, capsys):
+    """Word by word takes several times as long; a separator after a capital sigma still ends its word."""
+    df = spark.createDataFrame([("ΑΣ.Β ΑΣ'Β ΑΣ:Β ΑΣ·Β",)], "body string").select(tokens(F.col("body")).alias("w"))
+    assert df.first()["w"] == ["ας", "β", "ας", "β", "ας", "β", "ασ·β"]
+    df.explain()
+    assert "lambda" not in capsys.readouterr().out
