@@ -20,13 +20,15 @@ HISTORY_ORDER = ["ts", "sender", "body", "copy"]
 
 
 def dedupe_overlapping_exports(messages: DataFrame) -> DataFrame:
-    """chat_id, ts, sender, body, copy, msg_type: one row per kept copy."""
-    per_file = messages.groupBy(*MESSAGE_KEY, "file_id").agg(
-        F.count(F.lit(1)).alias("n"), F.first("msg_type").alias("msg_type")
-    )
-    per_message = per_file.groupBy(*MESSAGE_KEY).agg(
-        F.max("n").alias("k"), F.first("msg_type").alias("msg_type")
-    )
+    """chat_id, ts, sender, body, copy, msg_type: one row per kept copy.
+
+    Texts are shuffled once, by message, which serves both counts. The type
+    follows from the body; as a key it leaves only numbers to aggregate, which
+    needs no sort.
+    """
+    message = [*MESSAGE_KEY, "msg_type"]
+    per_file = messages.repartition(*MESSAGE_KEY).groupBy(*message, "file_id").agg(F.count(F.lit(1)).alias("n"))
+    per_message = per_file.groupBy(*message).agg(F.max("n").alias("k"))
     return per_message.select(
         *MESSAGE_KEY,
         F.explode(F.sequence(F.lit(1), F.col("k").cast("int"))).alias("copy"),

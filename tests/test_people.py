@@ -188,3 +188,9 @@ def test_clocks_are_set_by_common_messages(spark):
     assert found == {5: (0, False), 3: (-7200, True), 4: (-7200 + 25 * 3600, True), 9: (-7200 + 25 * 3600, False)}
     merged = dedupe_overlapping_exports(on_one_clock(messages.where("file_id in (3, 5)"), shifts))
     assert merged.count() == len(said)
+
+
+def test_history_shuffles_texts_once_and_unsorted(spark, capsys):
+    dedupe_overlapping_exports(message_table(spark, [])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and "Sort" not in plan
