@@ -2,11 +2,15 @@
 
 A name is found where it stands by itself: no letter, mark or number directly
 before or after it. So the letter runs of a name are whole runs of the text
-too, and its first few of them, with what lies between, serve as a join key.
+too, and its first few of them serve as a join key. The join only tells which
+names a text may hold; they are looked for in these few texts alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,54 +18,44 @@ from pyspark.sql import functions as F
 from chatlens.functions.columns import classify
 from chatlens.operators.graph import alias_closure
 from chatlens.sources.exports import MESSAGE_COLUMNS
-from chatlens.sources.storage import checkpoint_dir
+from chatlens.sources.storage import checkpoint_dir, stored
 
 REMOVED = "[removed]"
 
 #: Names are looked up by up to this many of their letter runs.
 KEY_RUNS = 4
 
-_RUN = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_LETTER = regex.compile(f"[{_LETTERS}]")
 
 
 # Single texts -----------------------------------------------------------------
 
 
-def key_of_name(name: str) -> tuple[int, int, str]:
-    """How many runs the key of a name has, where in the name it begins, and the key.
-
-    A name of signs only has the key of its first sign, with no runs.
-    """
-    runs = [run.span() for run in _RUN.finditer(name)][:KEY_RUNS]
-    return (len(runs), runs[0][0], name[runs[0][0] : runs[-1][1]]) if runs else (0, 0, name[:1])
-
-
-def keys_in_text(text: str, sizes: list[int]) -> list[tuple[int, str]]:
-    """Place and text of everything that may be the key of a name, for keys of the given numbers of runs."""
-    runs = [run.span() for run in _RUN.finditer(text)]
-    found = [
-        (first[0], text[first[0] : last[1]]) for size in sizes if size for first, last in zip(runs, runs[size - 1 :])
-    ]
-    return found + [(at, sign) for at, sign in enumerate(text) if not _RUN.match(sign)] if 0 in sizes else found
-
-
 def _goes_on(text: str, at: int) -> bool:
     """Whether a letter, mark or number stands at this place."""
-    return 0 <= at < len(text) and _RUN.match(text[at]) is not None
+    return 0 <= at < len(text) and _LETTER.match(text[at]) is not None
+
 
+def _places(text: str, name: str) -> Iterator[int]:
+    """Where the name stands by itself in the text."""
+    at = text.find(name)
+    while at >= 0:
+        if not _goes_on(text, at - 1) and not _goes_on(text, at + len(name)):
+            yield at
+        at = text.find(name, at + 1)
 
-def replace_names(text: str, hits: list[tuple[int, str, str | None]]) -> str:
+
+def replace_names(text: str, names: dict[str, str | None]) -> str:
     """The text with its names replaced from left to right, the longest first where several start.
 
-    A hit is the place of a possible name, the name, and its replacement; a
-    name without one stays, and nothing inside it is replaced.
+    A name without a replacement stays, and nothing inside it is replaced.
     """
     pieces, at = [], 0
-    for start, name, new in sorted(hits, key=lambda hit: (hit[0], -len(hit[1]))):
-        end = start + len(name)
-        if start >= at and text.startswith(name, start) and not _goes_on(text, start - 1) and not _goes_on(text, end):
-            pieces += [text[at:start], name if new is None else new]
-            at = end
+    for start, _, name in sorted((start, -len(name), name) for name in names for start in _places(text, name)):
+        if start >= at:
+            pieces += [text[at:start], name if names[name] is None else names[name]]
+            at = start + len(name)
     return "".join(pieces) + text[at:]
 
 
@@ -80,31 +74,53 @@ def known_names(senders: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def _runs(text: Column) -> Column:
+    """The runs of letters, marks and numbers of a text, in order."""
+    return F.array_remove(F.split(text, f"[^{_LETTERS}]+"), "")
+
+
+def _keys_in_texts(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """file_id, line_no, hash: the key of every name that ``text`` may hold, for keys of the given numbers of runs.
+
+    The key of a name without runs is its first sign.
+    """
+    columns = [f"run{n}" for n in range(max(sizes, default=0))]
+    runs = texts.select("file_id", "line_no", _runs(F.col("text")).alias("runs"))
+    following = F.arrays_zip(*(F.slice("runs", n + 1, F.size("runs")).alias(column) for n, column in enumerate(columns)))
+    keys = F.array(*(F.when(F.col(columns[size - 1]).isNotNull(), F.xxhash64(*columns[:size])) for size in sizes if size))
+    found = []
+    if columns:
+        found.append(runs.select("file_id", "line_no", F.inline(following)).select("file_id", "line_no", F.explode(keys).alias("hash")))
+    if 0 in sizes:
+        signs = F.array_distinct(F.regexp_extract_all("text", F.lit(f"[^{_LETTERS}]"), F.lit(0)))
+        found.append(texts.select("file_id", "line_no", F.explode(signs).alias("sign")).select("file_id", "line_no", F.xxhash64("sign").alias("hash")))
+    return reduce(DataFrame.union, found) if found else texts.select("file_id", "line_no", F.lit(None).cast("long").alias("hash"))
+
+
 def with_names_replaced(rows: DataFrame, text: str, names: DataFrame) -> DataFrame:
     """``rows`` with each of ``names`` (name, new) in the column ``text`` replaced by ``new``, or kept if that is null.
 
     file_id and line_no identify a row; copies of a row get the same text, null
-    stays null. Names are joined with the texts by a hash of their key, so
-    neither the driver nor a task holds all of them; adaptive execution splits
-    the share of a very common word.
+    stays null. Names are joined with the texts by a hash of their key, so the
+    driver never holds all of them. They are stored first: Spark then knows
+    their size and sends few names to the texts, not the texts to the names.
     """
-    checkpoint_dir(rows.sparkSession)
-    key = F.udf(key_of_name, "struct<runs: int, offset: int, key: string>", useArrow=True)
-    keyed = names.withColumn("k", key("name")).select("name", "new", "k.*").checkpoint()
-    sizes = [row["runs"] for row in keyed.select("runs").distinct().collect()]  # at most KEY_RUNS + 1 numbers
-    keys = F.udf(lambda value: keys_in_text(value, sizes), "array<struct<at: int, key: string>>", useArrow=True)
-    places = rows.where(F.length(text) > 0).select("file_id", "line_no", F.explode(keys(text)).alias("place"))
-    places = places.select("file_id", "line_no", "place.at", F.xxhash64("place.key").alias("hash"))
+    runs = F.slice(_runs(F.col("name")), 1, KEY_RUNS)
+    sign = F.when(F.size("runs") == 0, F.substring("name", 1, 1))
+    key = F.xxhash64(sign, *(F.get("runs", F.lit(n)) for n in range(KEY_RUNS)))  # nulls don't count
+    keyed = stored(names.withColumn("runs", runs).select("name", "new", F.size("runs").alias("n_runs"), key.alias("hash")), "names")
+    sizes = [row["n_runs"] for row in keyed.select("n_runs").distinct().collect()]  # at most KEY_RUNS + 1 numbers
+    texts = rows.where(F.length(text) > 0).select("file_id", "line_no", F.col(text).alias("text"))
     hits = (
-        places.join(keyed.withColumn("hash", F.xxhash64("key")), "hash")
-        .where("at >= offset")
+        _keys_in_texts(texts, sizes)
+        .join(keyed, "hash")
         .groupBy("file_id", "line_no")
-        .agg(F.collect_set(F.struct(F.expr("at - offset").alias("start"), "name", "new")).alias("hits"))
+        .agg(F.collect_set(F.struct("name", "new")).alias("hits"))
     )
-    replace = F.udf(lambda value, hits: replace_names(value, [tuple(hit) for hit in hits]), "string", useArrow=True)
-    new_text = F.when(F.col("hits").isNotNull(), replace(F.coalesce(text, F.lit("")), F.coalesce("hits", F.array())))
+    replace = F.udf(lambda value, hits: value and replace_names(value, dict(map(tuple, hits))), "string", useArrow=True)
+    held = F.when(F.col("hits").isNotNull(), F.col(text))  # other texts stay out of Python
     return rows.join(hits, ["file_id", "line_no"], "left").select(
-        *(F.coalesce(new_text, text).alias(text) if column == text else column for column in rows.columns)
+        *(F.coalesce(replace(held, "hits"), text).alias(text) if column == text else column for column in rows.columns)
     )
 
 

@@ -111,6 +111,16 @@ def test_every_name_is_found_in_any_text(spark):
     assert [row["t"] for row in found.orderBy("line_no").collect()] == [text for text in want for _ in range(2)]
 
 
+def test_only_texts_that_may_hold_a_name_reach_python(spark, capsys):
+    """Made-up texts; the search for possible names is left to Spark."""
+    rows = spark.createDataFrame([(1, 1, "Ann ist da"), (1, 2, "Anna auch")], "file_id long, line_no long, t string")
+    found = pseudonyms.with_names_replaced(rows, "t", spark.createDataFrame([("Ann", "P1")], "name string, new string"))
+    assert [row["t"] for row in found.orderBy("line_no").collect()] == ["P1 ist da", "Anna auch"]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_a_forgotten_person_leaves_every_table(spark, folder, scratch_dir):
     aliases = tables.sender_aliases(spark, folder)
     store = os.path.join(scratch_dir, "store")
