@@ -62,14 +62,14 @@ def replace_names(text: str, names: dict[str, str | None]) -> str:
 # Tables -------------------------------------------------------------------------
 
 
-def known_names(senders: DataFrame, aliases: DataFrame) -> DataFrame:
+def known_names(senders: DataFrame, aliases: DataFrame, closure: DataFrame) -> DataFrame:
     """name, person: all senders, aliases and names that aliases stand for, but empty ones.
 
-    The person is the name at the end of a name's chain of aliases.
+    The person is the name at the end of a name's chain of aliases, which ``closure`` lists.
     """
     names = senders.select("sender").union(aliases.select("alias")).union(aliases.select("canonical")).toDF("name")
-    closure = alias_closure(aliases).select(F.col("alias").alias("name"), "resolved")
-    return names.where("name <> ''").distinct().join(closure, "name", "left").select(
+    ends = closure.select(F.col("alias").alias("name"), "resolved")
+    return names.where("name <> ''").distinct().join(ends, "name", "left").select(
         "name", F.coalesce("resolved", "name").alias("person")
     )
 
@@ -143,17 +143,18 @@ def pseudonymise(raw_messages: DataFrame, aliases: DataFrame, secret: str) -> Da
     through chains of aliases, get the same pseudonym, which depends on
     ``secret``. A name is replaced where it stands by itself.
     """
-    names = known_names(raw_messages, aliases).select("name", pseudonym(F.col("person"), secret).alias("new"))
-    closure = alias_closure(aliases).select(F.col("alias").alias("sender"), "resolved")
+    closure = stored(alias_closure(aliases), "alias_closure")
+    names = known_names(raw_messages, aliases, closure).select("name", pseudonym(F.col("person"), secret).alias("new"))
     typed = raw_messages.withColumn("msg_type", classify(F.col("body")))
-    shared = _texts_replaced(typed, names).join(closure, "sender", "left")
+    ends = closure.select(F.col("alias").alias("sender"), "resolved")
+    shared = _texts_replaced(typed, names).join(ends, "sender", "left")
     return shared.withColumn("sender", pseudonym(F.coalesce("resolved", "sender"), secret)).select(*MESSAGE_COLUMNS)
 
 
 def names_of_person(senders: DataFrame, aliases: DataFrame, person: str | None) -> DataFrame:
     """All known names with ``new``: '[removed]' for those of the person that goes by ``person``, else null."""
     checkpoint_dir(senders.sparkSession)
-    names = known_names(senders, aliases).checkpoint()
+    names = known_names(senders, aliases, alias_closure(aliases)).checkpoint()
     meant = names.where(F.col("name") == F.lit(person)).select("person", F.lit(REMOVED).alias("new"))
     return names.join(meant, "person", "left").select("name", "new")
 

@@ -121,6 +121,15 @@ def test_only_texts_that_may_hold_a_name_reach_python(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_chains_of_aliases_are_followed_once(spark, monkeypatch):
+    """A made-up message by somebody with two aliases."""
+    calls = []
+    monkeypatch.setattr(pseudonyms, "alias_closure", lambda aliases: calls.append(1) or graph.alias_closure(aliases))
+    raw = exports.raw_messages(_lines(spark, "01.01.20, 10:00:00: A: B und C"))
+    row = pseudonyms.pseudonymise(raw, spark.createDataFrame([("A", "B"), ("B", "C")], ALIASES), "s").first()
+    assert row["body"] == f"{row['sender']} und {row['sender']}" and len(calls) == 1
+
+
 def test_a_forgotten_person_leaves_every_table(spark, folder, scratch_dir):
     aliases = tables.sender_aliases(spark, folder)
     store = os.path.join(scratch_dir, "store")
